@@ -6,59 +6,56 @@ depend on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .json import field, json_type
+from .json import as_text
 
 # ISO-8601 instant text in UTC: date, 'T', time with seconds, 0-9 fraction
 # digits, 'Z' (letters in either case).
-ISO_INSTANT = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[Tt]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,9})?[Zz]$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[Zz]$"
 
 # Range of epoch seconds that a Spark timestamp can hold (years 1 to 9999).
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
 
-def iso_instant_micros(text: Column) -> Column:
-    """Epoch microseconds of ISO instant text, cut toward the past; null if not one."""
-    def group(i: int) -> Column:
-        return F.regexp_extract(text, ISO_INSTANT, i)
-
-    fraction = F.rpad(F.substring(F.regexp_replace(group(7), r"^\.", ""), 1, 6), 6, "0")
-    seconds = F.concat(group(6), F.lit("."), fraction).cast("decimal(8,6)")
-    ts = F.try_make_timestamp(
-        group(1).cast("int"),
-        group(2).cast("int"),
-        group(3).cast("int"),
-        group(4).cast("int"),
-        group(5).cast("int"),
-        seconds,
-        F.lit("UTC"),
-    )
-    return F.when(text.rlike(ISO_INSTANT), F.unix_micros(ts))
+def iso_text_micros(text: Column) -> Column:
+    """Epoch microseconds of text already matching :data:`ISO_INSTANT`, cut toward the past.
 
+    The layout is fixed, so fields are read by position; an impossible date
+    or time gives null.
+    """
+    def part(start: int, length: int) -> Column:
+        return F.substring(text, start, length).cast("int")
 
-def epoch_number_micros(obj: Column, name: str) -> Column:
-    """Epoch microseconds of a JSON number of epoch seconds, cut toward the past.
+    # Fraction digits sit between position 21 and the closing 'Z'; rpad keeps six.
+    fraction6 = F.rpad(F.substring(text, F.lit(21), F.greatest(F.length(text) - 21, F.lit(0))), 6, "0")
+    seconds = F.concat(F.substring(text, 18, 2), F.lit("."), fraction6).cast("decimal(8,6)")
+    ts = F.try_make_timestamp(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), seconds, F.lit("UTC"))
+    return F.unix_micros(ts)
 
-    Integers, decimals with up to 9 fraction digits, and exponent forms are
-    accepted; the digits are read as a decimal so no precision is lost.
-    """
-    t = json_type(obj, name)
-    scale = F.regexp_extract(t, r"^DECIMAL\([0-9]+,([0-9]+)\)$", 1)
-    is_number = (t == F.lit("BIGINT")) | (t == F.lit("DOUBLE")) | ((scale != F.lit("")) & (scale.cast("int") <= 9))
-    seconds = F.try_variant_get(field(obj, name), "$", "decimal(38,9)")
-    in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
-    micros = F.floor(seconds.cast("decimal(21,9)") * F.lit(1000000)).cast("bigint")
-    return F.when(is_number & in_range, micros)
 
+def with_instant_micros(df: DataFrame, v: str, t: str, out: str) -> DataFrame:
+    """Add ``out``: epoch microseconds of a VARIANT field holding ISO instant text or
+    a JSON number of epoch seconds, cut toward the past; null when it is neither.
 
-def instant_field_micros(obj: Column, name: str) -> Column:
-    """Epoch microseconds of a field holding ISO instant text or epoch seconds."""
-    t = json_type(obj, name)
-    text = F.when(t == F.lit("STRING"), F.try_variant_get(obj, f"$.{name}", "string"))
-    return F.coalesce(iso_instant_micros(text), epoch_number_micros(obj, name))
+    Numbers are read as decimals so no digit is lost: integers, decimals with
+    up to 9 fraction digits and exponent forms are accepted.
+    """
+    typ = F.col(t)
+    scale = F.regexp_extract(typ, r"^DECIMAL\([0-9]+,([0-9]+)\)$", 1)
+    is_number = (typ == F.lit("BIGINT")) | (typ == F.lit("DOUBLE")) | ((scale != F.lit("")) & (scale.cast("int") <= 9))
+    staged = (
+        df.withColumn(f"{out}__s", F.when(typ == F.lit("STRING"), as_text(F.col(v))))
+        .withColumn(f"{out}__n", F.when(is_number, F.try_variant_get(F.col(v), "$", "decimal(38,9)")))
+    )
+    text = F.col(f"{out}__s")
+    seconds = F.col(f"{out}__n")
+    in_range = seconds.between(F.lit(MIN_EPOCH_SECONDS), F.lit(MAX_EPOCH_SECONDS))
+    from_number = F.when(in_range, F.floor(seconds.cast("decimal(21,9)") * F.lit(1000000)).cast("bigint"))
+    from_text = F.when(text.rlike(ISO_INSTANT), iso_text_micros(text))
+    return staged.withColumn(out, F.coalesce(from_text, from_number)).drop(f"{out}__s", f"{out}__n")
 
 
 def floor_millis(micros: Column) -> Column:

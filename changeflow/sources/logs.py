@@ -70,7 +70,22 @@ def read_log(
 
 def read_table_log(spark: SparkSession, tables_dir: str, name: str, *, stream: bool = False, **options) -> DataFrame:
     """Read the stored log ``name`` from a folder of log tables."""
-    return read_log(spark, log_path(tables_dir, name), stream=stream, options=options)
+    df = read_log(spark, log_path(tables_dir, name), stream=stream, options=options)
+    return df if stream else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A log stored as one large row group is read by one task, and the JSON
+    parsing that follows would run serially.  Then, and only then, the rows
+    are redistributed round-robin over ``defaultParallelism`` partitions; a
+    log stored in many files already has enough splits and is left alone.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def decoded(df: DataFrame) -> DataFrame:
