@@ -179,3 +179,17 @@ def approx_distinct_buyers(spark: SparkSession, tables_dir: str, rsd: float = 0.
     return p.groupBy("day").agg(
         F.count(F.lit(1)).alias("purchases"), F.approx_count_distinct("key", rsd).cast("bigint").alias("buyers")
     )
+
+
+def profile_snapshot_diff(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """User-table changes between ``cut`` and the end, as keyed upserts and tombstones.
+
+    A key's state is the value text of its last record (null when deleted or
+    not yet seen); one row per key whose state at the end differs from its
+    state at ``cut``, with the end state as value (null is a tombstone).
+    """
+    recs = timed_users(spark, tables_dir)
+    end = latest_by_key(recs, "key", ["offset"], ["value"])
+    before = latest_by_key(recs.where(F.col("log_time") < cut_timestamp(cut)), "key", ["offset"], ["value"])
+    both = end.join(before.withColumnRenamed("value", "before"), on="key", how="left")
+    return both.where(~F.col("value").eqNullSafe(F.col("before"))).select("key", "value")

@@ -64,11 +64,14 @@ def ensure_checkpoint_root(spark: SparkSession) -> str:
         return checkpoint_root(spark)
     except RuntimeError:
         root = tempfile.mkdtemp(prefix="changeflow-")
-        spark.conf.set(CHECKPOINT_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
-        return root
+        return checkpoint_root(spark)
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder under the shared root for one run of a job."""
-    return os.path.join(checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+    """A new, unused folder under the shared root for one run of a job.
+
+    When no shared root is configured (a single-machine run) a local one is
+    set first; see :func:`ensure_checkpoint_root`.
+    """
+    return os.path.join(ensure_checkpoint_root(spark), f"{label}-{uuid.uuid4().hex[:12]}")

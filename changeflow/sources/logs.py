@@ -74,6 +74,18 @@ def read_table_log(spark: SparkSession, tables_dir: str, name: str, *, stream: b
     return df if stream else spread(df)
 
 
+def stream_table_log(spark: SparkSession, folder: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a log as a stream from the files ``<name>*.parquet`` in ``folder``.
+
+    New files written to the folder are picked up as new batches;
+    ``max_files_per_trigger`` bounds the size of each batch.
+    """
+    options = {"pathGlobFilter": f"{name}*.parquet"}
+    if max_files_per_trigger:
+        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
+    return read_log(spark, folder, stream=True, options=options)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 

@@ -1,0 +1,166 @@
+"""Per-key state functions for ``applyInPandasWithState``.
+
+Each function receives one key's rows of one micro-batch (possibly in
+several chunks) and that key's stored state, sorts the rows into log order,
+computes its output with vectorised pandas operations and stores the new
+state.  Times travel as epoch microseconds (``bigint``) so that no time-zone
+conversion happens between the JVM and pandas.
+
+All of them assume that a log partition's records arrive in offset order, as
+a log consumer delivers them; a record at or below the last offset already
+applied for its key is a re-delivery and is skipped.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+
+LOG_TIME_STATE = "last_offset long, max_us long"
+
+
+def _concat(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    parts = [f for f in frames if len(f)]
+    if not parts:
+        return pd.DataFrame()
+    return pd.concat(parts, ignore_index=True)
+
+
+def log_time(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Per (topic, partition): drop re-delivered offsets and add ``log_us``, the running
+    maximum of ``ts_us`` carried over from earlier batches."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    last_offset, max_us = state.get if state.exists else (-1, None)
+    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
+    pdf = pdf[pdf["offset"] > last_offset]
+    if pdf.empty:
+        return
+    running = pdf["ts_us"].cummax()
+    if max_us is not None:
+        running = np.maximum(running, max_us)
+    pdf = pdf.assign(log_us=running.astype("int64"))
+    state.update((int(pdf["offset"].iloc[-1]), int(pdf["log_us"].iloc[-1])))
+    yield pdf.drop(columns=["ts_us"])
+
+
+COUNT_STATE = "n long"
+
+
+def running_count(order: list[str], out: list[str]):
+    """Per key: number the key's rows in ``order``, continuing from the stored count."""
+
+    def fn(key, frames, state) -> Iterator[pd.DataFrame]:
+        pdf = _concat(frames)
+        if pdf.empty:
+            return
+        base = state.get[0] if state.exists else 0
+        pdf = pdf.sort_values(order, kind="stable")
+        pdf = pdf.assign(count=np.arange(base + 1, base + len(pdf) + 1, dtype="int64"))
+        state.update((int(base + len(pdf)),))
+        yield pdf[out]
+
+    return fn
+
+
+BALANCE_STATE = "balance long, n long, max_ms long"
+
+
+def running_balance(key, frames, state) -> Iterator[pd.DataFrame]:
+    """Per account in log order: running balance, count and greatest time (ms)."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    balance, n, max_ms = state.get if state.exists else (0, 0, None)
+    pdf = pdf.sort_values(["log_us", "partition", "offset"], kind="stable")
+    bal = pdf["amount"].astype("int64").cumsum() + balance
+    cnt = np.arange(n + 1, n + len(pdf) + 1, dtype="int64")
+    mx = pdf["time_ms"].astype("int64").cummax()
+    if max_ms is not None:
+        mx = np.maximum(mx, max_ms)
+    out = pdf[["partition", "offset", "name"]].assign(balance=bal.astype("int64"), count=cnt, max_ms=mx.astype("int64"))
+    state.update((int(bal.iloc[-1]), int(cnt[-1]), int(mx.iloc[-1])))
+    yield out
+
+
+COLOUR_STATE = "has_color boolean, color string, last_offset long"
+
+
+def colour_deltas(key, frames, state) -> Iterator[pd.DataFrame]:
+    """Per user in offset order: the retraction (step 0, -1) and addition (step 1, +1)
+    of each colour change; setting the same colour again gives (step 1, 0)."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    has, colour, last_offset = state.get if state.exists else (False, None, -1)
+    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
+    pdf = pdf[pdf["offset"] > last_offset].reset_index(drop=True)
+    if pdf.empty:
+        return
+    new = pdf["value"]
+    old = new.shift(1)
+    old.iloc[0] = colour if has else None
+    old_set = old.notna()
+    new_set = new.notna()
+    same = (old_set & new_set & (old == new)) | (~old_set & ~new_set)
+    changed = ~same
+    keep = [c for c in pdf.columns if c not in ("value", "key")]
+    leave = pdf.loc[changed & old_set, keep].assign(step=0, color=old[changed & old_set], delta=-1)
+    enter = pdf.loc[new_set, keep].assign(step=1, color=new[new_set], delta=np.where(changed[new_set], 1, 0))
+    out = pd.concat([leave, enter], ignore_index=True)
+    last = pdf.iloc[-1]
+    state.update((bool(pd.notna(last["value"])), last["value"] if pd.notna(last["value"]) else None, int(last["offset"])))
+    out["step"] = out["step"].astype("int32")
+    out["delta"] = out["delta"].astype("int64")
+    yield out
+
+
+def running_sum(order: list[str], value: str, out: list[str]):
+    """Per key: running sum of ``value`` in ``order``, continuing from the stored sum."""
+
+    def fn(key, frames, state) -> Iterator[pd.DataFrame]:
+        pdf = _concat(frames)
+        if pdf.empty:
+            return
+        base = state.get[0] if state.exists else 0
+        pdf = pdf.sort_values(order, kind="stable")
+        total = pdf[value].astype("int64").cumsum() + base
+        pdf = pdf.assign(count=total.astype("int64"))
+        state.update((int(total.iloc[-1]),))
+        yield pdf[out]
+
+    return fn
+
+
+PROFILE_STATE = "seen boolean, user_value string"
+
+
+def current_profile(key, frames, state) -> Iterator[pd.DataFrame]:
+    """Per user id, in (log time, user records first, partition, offset) order: keep the
+    current profile version and give each purchase the version current on arrival."""
+    pdf = _concat(frames)
+    if pdf.empty:
+        return
+    seen, user_value = state.get if state.exists else (False, None)
+    pdf = pdf.sort_values(["log_us", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
+    is_user = pdf["side"] == 0
+    # Each row's latest user record at or before it, carried from earlier batches.
+    marker = pd.Series(np.where(is_user, np.arange(len(pdf)), np.nan)).ffill()
+    has_version = marker.notna() | seen
+    version = pd.Series([None] * len(pdf), dtype="object")
+    idx = marker.dropna().astype(int)
+    version.loc[idx.index] = pdf["value"].iloc[idx.to_numpy()].to_numpy()
+    version[marker.isna()] = user_value if seen else None
+    facts = pdf[~is_user]
+    out = facts[["partition", "offset", "key", "value"]].assign(
+        user_value=version[~is_user].to_numpy(),
+        seen=has_version[~is_user].to_numpy(),
+    )
+    out["matched"] = out["seen"] & out["user_value"].notna()
+    if is_user.any():
+        last_user = pdf[is_user].iloc[-1]
+        state.update((True, last_user["value"] if pd.notna(last_user["value"]) else None))
+    yield out
