@@ -16,8 +16,8 @@ def long_to_bytes8(c: Column) -> Column:
 
 
 def bytes8_to_long(c: Column) -> Column:
-    """Inverse of :func:`long_to_bytes8`: 8 big-endian bytes to a signed long."""
-    unsigned = F.conv(F.hex(c), 16, 10).cast("decimal(20,0)")
-    wrap = F.lit(2**64).cast("decimal(20,0)")
-    half = F.lit(2**63).cast("decimal(20,0)")
-    return F.when(unsigned >= half, unsigned - wrap).otherwise(unsigned).cast("bigint")
+    """Inverse of :func:`long_to_bytes8`: 8 big-endian bytes to a signed long.
+
+    ``conv`` to a negative base reads the 64 bits as two's complement.
+    """
+    return F.conv(F.hex(c), 16, -10).cast("bigint")
