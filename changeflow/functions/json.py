@@ -80,3 +80,15 @@ def strict_string_field(obj: Column, name: str) -> Column:
     """A field's text only when it is a JSON string (single use)."""
     v = field(obj, name)
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), as_text(v))
+
+
+def settle(df: DataFrame) -> DataFrame:
+    """Evaluate every column of ``df`` once, before any later filter.
+
+    Catalyst pushes filters below projections by substituting each referenced
+    column with its defining expression; for parsed JSON fields that repeats
+    the parse and lookups inside the filter, once per reference.  Columns
+    produced by a generator are not substituted, so passing the row through a
+    one-element ``inline`` keeps later filters above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))

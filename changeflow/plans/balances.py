@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import integer_of, string_field, string_of, with_fields, with_object
+from ..functions.json import integer_of, settle, string_field, string_of, with_fields, with_object
 from ..functions.time import (
     floor_millis,
     with_instant_micros,
@@ -57,7 +57,7 @@ def parse_transactions(recs: DataFrame) -> DataFrame:
         .when(F.col("amount").isNull(), F.lit("bad_amount"))
         .when(F.col("time_us").isNull(), F.lit("bad_time"))
     )
-    return typed.withColumn("reason", reason).drop("__not_object")
+    return settle(typed.withColumn("reason", reason).drop("__not_object"))
 
 
 def _valid_named(parsed: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def repeated_transaction_uuids(spark: SparkSession, tables_dir: str) -> DataFram
     """uuids (JSON strings) found in more than one record, valid or not otherwise."""
     recs = records(spark, tables_dir, TXN_LOG, ["value"]).where(F.col("value").isNotNull())
     staged = with_fields(with_object(recs, "value"), "__obj", ["uuid"])
-    uuids = staged.select(string_of("__f_uuid", "__f_uuid_t").alias("uuid")).where(F.col("uuid").isNotNull())
+    uuids = settle(staged.select(string_of("__f_uuid", "__f_uuid_t").alias("uuid"))).where(F.col("uuid").isNotNull())
     return uuids.groupBy("uuid").agg(F.count(F.lit(1)).alias("records")).where(F.col("records") > 1)
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.json import string_field, with_object
+from ..functions.json import settle, string_field, with_object
 from ..functions.time import utc_day
 from ..operators.asof import asof_join
 from ..operators.changelog import latest_by_key
@@ -59,7 +59,7 @@ def enrich(m: DataFrame) -> DataFrame:
     u_ok = ~F.col("matched") | F.col("__uobj").isNotNull()
     staged = staged.withColumn("ok", p_ok & u_ok)
     ok, matched = F.col("ok"), F.col("matched")
-    return staged.select(
+    return settle(staged.select(
         "partition",
         "offset",
         "key",
@@ -68,7 +68,7 @@ def enrich(m: DataFrame) -> DataFrame:
         F.when(ok & matched, string_field(F.col("__uobj"), "lastName")).alias("lastName"),
         "ok",
         "matched",
-    )
+    ))
 
 
 def asof_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:

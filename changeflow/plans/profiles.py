@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import integer_of, string_field, string_of, with_fields, with_object
+from ..functions.json import integer_of, settle, string_field, string_of, with_fields, with_object
 from ..functions.time import utc_day
 from ..operators import upsert
 from ..operators.changelog import latest_by_key, live
@@ -31,7 +31,7 @@ def parse_profile(df: DataFrame, value: str = "value") -> DataFrame:
     """
     staged = with_object(df, value, "__uobj")
     obj = F.col("__uobj")
-    return (
+    return settle(
         staged.withColumn("firstName", string_field(obj, "firstName"))
         .withColumn("lastName", string_field(obj, "lastName"))
         .withColumn("ok", F.col(value).isNull() | obj.isNotNull())
@@ -42,7 +42,7 @@ def parse_profile(df: DataFrame, value: str = "value") -> DataFrame:
 def parse_purchase(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``title``, ``qty`` (a JSON integer, else null) and ``ok`` from a purchase JSON column."""
     staged = with_fields(with_object(df, value, "__pobj"), "__pobj", ["qty"], prefix="__p_")
-    return (
+    return settle(
         staged.withColumn("title", string_field(F.col("__pobj"), "title"))
         .withColumn("qty", integer_of("__p_qty", "__p_qty_t"))
         .withColumn("ok", F.col("__pobj").isNotNull())
@@ -166,7 +166,7 @@ def purchases_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Purchases and distinct buyers per exact title (JSON string titles only)."""
     p = purchases(spark, tables_dir).where(F.col("value").isNotNull())
     staged = with_fields(with_object(p, "value", "__pobj"), "__pobj", ["title"], prefix="__p_")
-    titled = staged.select("key", string_of("__p_title", "__p_title_t").alias("title")).where(F.col("title").isNotNull())
+    titled = settle(staged.select("key", string_of("__p_title", "__p_title_t").alias("title"))).where(F.col("title").isNotNull())
     return titled.groupBy("title").agg(
         F.count(F.lit(1)).alias("purchases"), F.count_distinct("key").alias("buyers")
     )
