@@ -94,10 +94,12 @@ def spread(df: DataFrame) -> DataFrame:
     are redistributed round-robin over ``defaultParallelism`` partitions; a
     log stored in many files already has enough splits and is left alone.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def decoded(df: DataFrame) -> DataFrame:
