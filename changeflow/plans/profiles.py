@@ -172,12 +172,17 @@ def purchases_by_title(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_distinct_buyers(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Per UTC day of log time: purchases, and an estimate of distinct buyers (HyperLogLog++)."""
+def approx_distinct_buyers(spark: SparkSession, tables_dir: str, lg_nom_entries: int = 16) -> DataFrame:
+    """Per UTC day of log time: purchases, and an estimate of distinct buyers.
+
+    A theta sketch per day (2^16 nominal entries; exact below that, about
+    0.4% relative standard error above), merged across tasks.
+    """
     p = timed_records(spark, tables_dir, PURCHASE_LOG, ["key", "value"])
     p = p.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn("day", utc_day(F.col("log_time")))
     return p.groupBy("day").agg(
-        F.count(F.lit(1)).alias("purchases"), F.approx_count_distinct("key", rsd).cast("bigint").alias("buyers")
+        F.count(F.lit(1)).alias("purchases"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("key", lg_nom_entries)).cast("bigint").alias("buyers"),
     )
 
 

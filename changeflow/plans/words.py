@@ -82,11 +82,17 @@ def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toks.groupBy("day", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
-def approx_distinct_words(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct tokens (HyperLogLog++; relative error ``rsd``)."""
+def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_nom_entries: int = 16) -> DataFrame:
+    """Estimated number of distinct tokens.
+
+    A theta sketch with 2^16 nominal entries: exact below that many distinct
+    tokens, about 0.4% relative standard error above; sketches merge across
+    tasks, so only one sketch per task is shuffled.
+    """
     lines = records(spark, tables_dir, LINE_LOG, ["value"])
     toks = explode_tokens(lines, "value")
-    return toks.agg(F.approx_count_distinct("token", rsd).cast("bigint").alias("distinct_words"))
+    sketch = F.theta_sketch_agg("token", lg_nom_entries)
+    return toks.agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 1 / 500) -> DataFrame:

@@ -44,6 +44,11 @@ from . import state as st
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
+def _bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Add ``bucket``, a hash bucket of ``key``: keys sharing a bucket share one state-function call."""
+    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(st.BUCKETS)))
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
 
@@ -140,10 +145,10 @@ def word_count_stream_every_update(
     _finish(start_log_time(_decoded(src, ["topic", "partition", "offset", "timestamp", "value"]), [("value", "string")], root, "timed"))
     timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, value string, log_us long")
     toks = explode_tokens(timed, "value", keep=["partition", "offset", "log_us"]).withColumnRenamed("token", "word")
-    counted = toks.groupBy("word").applyInPandasWithState(
-        st.running_count(["log_us", "partition", "offset", "pos"], ["partition", "offset", "pos", "word", "count"]),
+    counted = _bucketed(toks, "word").groupBy("bucket").applyInPandasWithState(
+        st.bucketed_running_count("word", ["log_us", "partition", "offset", "pos"], ["partition", "offset", "pos", "word", "count"]),
         "partition int, offset long, pos int, word string, count long",
-        st.COUNT_STATE,
+        st.BUCKET_COUNT_STATE,
         "append",
         NO_TIMEOUT,
     )
@@ -192,10 +197,10 @@ def account_balance_stream_every_update(
     timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, value string, log_us long")
     valid = parse_transactions(timed).where(F.col("reason").isNull() & F.col("name").isNotNull())
     valid = valid.select("partition", "offset", "log_us", "name", "amount", floor_millis(F.col("time_us")).alias("time_ms"))
-    run = valid.groupBy("name").applyInPandasWithState(
-        st.running_balance,
+    run = _bucketed(valid, "name").groupBy("bucket").applyInPandasWithState(
+        st.bucketed_running_balance,
         "partition int, offset long, name string, balance long, count long, max_ms long",
-        st.BALANCE_STATE,
+        st.BUCKET_BALANCE_STATE,
         "append",
         NO_TIMEOUT,
     )
@@ -221,8 +226,9 @@ def preference_counts_stream(
     root = root or fresh_dir(spark, "preference_stream")
     src = _source(spark, folder or tables_dir, PREF_LOG, max_files_per_trigger)
     recs = _decoded(src.select("partition", "offset", "key", "value"), ["partition", "offset", "key", "value"])
-    deltas = recs.where(F.col("key").isNotNull()).groupBy("key").applyInPandasWithState(
-        st.colour_deltas, "partition int, offset long, step int, color string, delta long", st.COLOUR_STATE, "append", NO_TIMEOUT
+    deltas = _bucketed(recs.where(F.col("key").isNotNull()), "key").groupBy("bucket").applyInPandasWithState(
+        st.bucketed_colour_deltas, "partition int, offset long, step int, color string, delta long",
+        st.BUCKET_COLOUR_STATE, "append", NO_TIMEOUT,
     )
     counts = deltas.groupBy("color").agg(F.sum("delta").alias("count"))
     _finish(start_updates(counts, root, "counts"))
@@ -238,8 +244,10 @@ def preference_count_stream_every_update(
     _finish(start_log_time(_decoded(src, ["topic", "partition", "offset", "timestamp", "key", "value"]),
                            [("key", "string"), ("value", "string")], root, "timed"))
     timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, key string, value string, log_us long")
-    deltas = timed.where(F.col("key").isNotNull()).select("partition", "offset", "log_us", "key", "value").groupBy("key").applyInPandasWithState(
-        st.colour_deltas, "partition int, offset long, log_us long, step int, color string, delta long", st.COLOUR_STATE, "append", NO_TIMEOUT
+    users = timed.where(F.col("key").isNotNull()).select("partition", "offset", "log_us", "key", "value")
+    deltas = _bucketed(users, "key").groupBy("bucket").applyInPandasWithState(
+        st.bucketed_colour_deltas, "partition int, offset long, log_us long, step int, color string, delta long",
+        st.BUCKET_COLOUR_STATE, "append", NO_TIMEOUT,
     )
     _finish(start_append(deltas, root, "deltas"))
     staged = read_stage(spark, root, "deltas", "partition int, offset long, log_us long, step int, color string, delta long")
@@ -273,10 +281,11 @@ def enriched_purchases_stream(
     _finish(start_log_time(users.unionByName(buys), [("key", "string"), ("value", "string"), ("side", "int")], root, "timed"))
     timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, key string, value string, side int, log_us long")
     events = timed.where(F.col("key").isNotNull() & ((F.col("side") == 0) | F.col("value").isNotNull()))
-    matched = events.select("partition", "offset", "log_us", "side", "key", "value").groupBy("key").applyInPandasWithState(
-        st.current_profile,
+    keyed = _bucketed(events.select("partition", "offset", "log_us", "side", "key", "value"), "key")
+    matched = keyed.groupBy("bucket").applyInPandasWithState(
+        st.bucketed_current_profile,
         "partition int, offset long, key string, value string, user_value string, seen boolean, matched boolean",
-        st.PROFILE_STATE,
+        st.BUCKET_PROFILE_STATE,
         "append",
         NO_TIMEOUT,
     )

@@ -1,7 +1,7 @@
-"""Per-key state functions for ``applyInPandasWithState``.
+"""State functions for ``applyInPandasWithState``.
 
-Each function receives one key's rows of one micro-batch (possibly in
-several chunks) and that key's stored state, sorts the rows into log order,
+Each function receives one group's rows of one micro-batch (possibly in
+several chunks) and that group's stored state, sorts the rows into log order,
 computes its output with vectorised pandas operations and stores the new
 state.  Times travel as epoch microseconds (``bigint``) so that no time-zone
 conversion happens between the JVM and pandas.
@@ -50,8 +50,8 @@ def log_time(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFram
 COUNT_STATE = "n long"
 
 
-def running_count(order: list[str], out: list[str]):
-    """Per key: number the key's rows in ``order``, continuing from the stored count."""
+def running_sum(order: list[str], value: str, out: list[str]):
+    """Per key: running sum of ``value`` in ``order``, continuing from the stored sum."""
 
     def fn(key, frames, state) -> Iterator[pd.DataFrame]:
         pdf = _concat(frames)
@@ -59,108 +59,134 @@ def running_count(order: list[str], out: list[str]):
             return
         base = state.get[0] if state.exists else 0
         pdf = pdf.sort_values(order, kind="stable")
-        pdf = pdf.assign(count=np.arange(base + 1, base + len(pdf) + 1, dtype="int64"))
-        state.update((int(base + len(pdf)),))
+        total = pdf[value].astype("int64").cumsum() + base
+        pdf = pdf.assign(count=total.astype("int64"))
+        state.update((int(total.iloc[-1]),))
+        yield pdf[out]
+
+    return fn
+
+
+# Keys are grouped into hash buckets so that each micro-batch makes one call
+# per bucket rather than one per key; a bucket's state holds its keys' values.
+BUCKETS = 64
+
+BUCKET_COUNT_STATE = "keys array<string>, counts array<long>"
+
+
+def bucketed_running_count(key: str, order: list[str], out: list[str]):
+    """Per bucket of keys: number each key's rows in ``order``, continuing from the stored counts."""
+
+    def fn(bucket, frames, state) -> Iterator[pd.DataFrame]:
+        pdf = _concat(frames)
+        if pdf.empty:
+            return
+        base = dict(zip(*state.get)) if state.exists else {}
+        pdf = pdf.sort_values([key, *order], kind="stable")
+        start = pdf[key].map(base).fillna(0).astype("int64")
+        pdf = pdf.assign(count=start + pdf.groupby(key, sort=False).cumcount().astype("int64") + 1)
+        base.update(pdf.groupby(key, sort=False)["count"].last().astype("int64").to_dict())
+        state.update((list(base.keys()), [int(v) for v in base.values()]))
         yield pdf[out]
 
     return fn
 
 
-BALANCE_STATE = "balance long, n long, max_ms long"
+BUCKET_BALANCE_STATE = "keys array<string>, balances array<long>, counts array<long>, max_ms array<long>"
+_NO_TIME = np.iinfo("int64").min
 
 
-def running_balance(key, frames, state) -> Iterator[pd.DataFrame]:
-    """Per account in log order: running balance, count and greatest time (ms)."""
+def bucketed_running_balance(bucket, frames, state) -> Iterator[pd.DataFrame]:
+    """Per bucket of accounts in log order: running balance, count and greatest time (ms)."""
     pdf = _concat(frames)
     if pdf.empty:
         return
-    balance, n, max_ms = state.get if state.exists else (0, 0, None)
-    pdf = pdf.sort_values(["log_us", "partition", "offset"], kind="stable")
-    bal = pdf["amount"].astype("int64").cumsum() + balance
-    cnt = np.arange(n + 1, n + len(pdf) + 1, dtype="int64")
-    mx = pdf["time_ms"].astype("int64").cummax()
-    if max_ms is not None:
-        mx = np.maximum(mx, max_ms)
-    out = pdf[["partition", "offset", "name"]].assign(balance=bal.astype("int64"), count=cnt, max_ms=mx.astype("int64"))
-    state.update((int(bal.iloc[-1]), int(cnt[-1]), int(mx.iloc[-1])))
+    if state.exists:
+        names, bals, cnts, mxs = state.get
+        base = {n: (b, c, m) for n, b, c, m in zip(names, bals, cnts, mxs)}
+    else:
+        base = {}
+    pdf = pdf.sort_values(["name", "log_us", "partition", "offset"], kind="stable")
+    name = pdf["name"]
+    g = pdf.groupby("name", sort=False)
+    bal = g["amount"].cumsum().astype("int64") + name.map({k: v[0] for k, v in base.items()}).fillna(0).astype("int64")
+    cnt = g.cumcount().astype("int64") + 1 + name.map({k: v[1] for k, v in base.items()}).fillna(0).astype("int64")
+    prior = name.map({k: v[2] for k, v in base.items()}).fillna(_NO_TIME).astype("int64")
+    mx = np.maximum(g["time_ms"].cummax().astype("int64"), prior)
+    out = pdf[["partition", "offset", "name"]].assign(balance=bal, count=cnt, max_ms=mx)
+    for n, b, c, m in out.drop_duplicates("name", keep="last")[["name", "balance", "count", "max_ms"]].itertuples(index=False):
+        base[n] = (int(b), int(c), int(m))
+    state.update((list(base.keys()), [v[0] for v in base.values()], [v[1] for v in base.values()], [v[2] for v in base.values()]))
     yield out
 
 
-COLOUR_STATE = "has_color boolean, color string, last_offset long"
+BUCKET_COLOUR_STATE = "keys array<string>, has_color array<boolean>, colors array<string>, last_offsets array<long>"
 
 
-def colour_deltas(key, frames, state) -> Iterator[pd.DataFrame]:
-    """Per user in offset order: the retraction (step 0, -1) and addition (step 1, +1)
-    of each colour change; setting the same colour again gives (step 1, 0)."""
+def bucketed_colour_deltas(bucket, frames, state) -> Iterator[pd.DataFrame]:
+    """Per bucket of users, each in offset order: the retraction (step 0, -1) and
+    addition (step 1, +1) of each colour change; the same colour again gives (step 1, 0)."""
     pdf = _concat(frames)
     if pdf.empty:
         return
-    has, colour, last_offset = state.get if state.exists else (False, None, -1)
-    pdf = pdf.sort_values("offset", kind="stable").drop_duplicates("offset")
-    pdf = pdf[pdf["offset"] > last_offset].reset_index(drop=True)
+    if state.exists:
+        keys, has, colours, offsets = state.get
+        base = {k: (h, c, o) for k, h, c, o in zip(keys, has, colours, offsets)}
+    else:
+        base = {}
+    pdf = pdf.sort_values(["key", "offset"], kind="stable").drop_duplicates(["key", "offset"])
+    last_applied = pdf["key"].map({k: v[2] for k, v in base.items()}).fillna(-1).astype("int64")
+    pdf = pdf[pdf["offset"] > last_applied].reset_index(drop=True)
     if pdf.empty:
         return
-    new = pdf["value"]
-    old = new.shift(1)
-    old.iloc[0] = colour if has else None
-    old_set = old.notna()
-    new_set = new.notna()
+    stored = pdf["key"].map({k: (v[1] if v[0] else None) for k, v in base.items()})
+    first = ~pdf["key"].duplicated()
+    new = pdf["value"].astype(object).where(pdf["value"].notna(), None)
+    old = new.groupby(pdf["key"], sort=False).shift(1).astype(object)
+    old = old.where(~first, stored).where(lambda s: s.notna(), None)
+    old_set, new_set = old.notna(), new.notna()
     same = (old_set & new_set & (old == new)) | (~old_set & ~new_set)
     changed = ~same
-    keep = [c for c in pdf.columns if c not in ("value", "key")]
+    keep = [c for c in pdf.columns if c not in ("value", "key", "bucket")]
     leave = pdf.loc[changed & old_set, keep].assign(step=0, color=old[changed & old_set], delta=-1)
     enter = pdf.loc[new_set, keep].assign(step=1, color=new[new_set], delta=np.where(changed[new_set], 1, 0))
     out = pd.concat([leave, enter], ignore_index=True)
-    last = pdf.iloc[-1]
-    state.update((bool(pd.notna(last["value"])), last["value"] if pd.notna(last["value"]) else None, int(last["offset"])))
+    for k, v, o in pdf.drop_duplicates("key", keep="last")[["key", "value", "offset"]].itertuples(index=False):
+        base[k] = (bool(pd.notna(v)), v if pd.notna(v) else None, int(o))
+    state.update((list(base.keys()), [v[0] for v in base.values()], [v[1] for v in base.values()], [v[2] for v in base.values()]))
     out["step"] = out["step"].astype("int32")
     out["delta"] = out["delta"].astype("int64")
     yield out
 
 
-def running_sum(order: list[str], value: str, out: list[str]):
-    """Per key: running sum of ``value`` in ``order``, continuing from the stored sum."""
-
-    def fn(key, frames, state) -> Iterator[pd.DataFrame]:
-        pdf = _concat(frames)
-        if pdf.empty:
-            return
-        base = state.get[0] if state.exists else 0
-        pdf = pdf.sort_values(order, kind="stable")
-        total = pdf[value].astype("int64").cumsum() + base
-        pdf = pdf.assign(count=total.astype("int64"))
-        state.update((int(total.iloc[-1]),))
-        yield pdf[out]
-
-    return fn
-
-
-PROFILE_STATE = "seen boolean, user_value string"
+BUCKET_PROFILE_STATE = "keys array<string>, user_values array<string>"
 
 
-def current_profile(key, frames, state) -> Iterator[pd.DataFrame]:
-    """Per user id, in (log time, user records first, partition, offset) order: keep the
-    current profile version and give each purchase the version current on arrival."""
+def bucketed_current_profile(bucket, frames, state) -> Iterator[pd.DataFrame]:
+    """Per bucket of user ids, each in (log time, user records first, partition, offset)
+    order: keep each key's current profile version and give every purchase the version
+    current on arrival (``seen``: a version exists; ``matched``: it is not a delete)."""
     pdf = _concat(frames)
     if pdf.empty:
         return
-    seen, user_value = state.get if state.exists else (False, None)
-    pdf = pdf.sort_values(["log_us", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
+    base = dict(zip(*state.get)) if state.exists else {}
+    pdf = pdf.sort_values(["key", "log_us", "side", "partition", "offset"], kind="stable").reset_index(drop=True)
     is_user = pdf["side"] == 0
-    # Each row's latest user record at or before it, carried from earlier batches.
-    marker = pd.Series(np.where(is_user, np.arange(len(pdf)), np.nan)).ffill()
-    has_version = marker.notna() | seen
+    marker = pd.Series(np.where(is_user, np.arange(len(pdf)), np.nan)).groupby(pdf["key"], sort=False).ffill()
+    known = marker.notna()
     version = pd.Series([None] * len(pdf), dtype="object")
-    idx = marker.dropna().astype(int)
-    version.loc[idx.index] = pdf["value"].iloc[idx.to_numpy()].to_numpy()
-    version[marker.isna()] = user_value if seen else None
-    facts = pdf[~is_user]
-    out = facts[["partition", "offset", "key", "value"]].assign(
-        user_value=version[~is_user].to_numpy(),
-        seen=has_version[~is_user].to_numpy(),
+    idx = marker[known].astype(int)
+    version[known] = pdf["value"].to_numpy()[idx.to_numpy()]
+    carried = pdf["key"].map(lambda k: k in base)
+    version[~known] = pdf.loc[~known, "key"].map(lambda k: base.get(k))
+    seen = known | carried
+    facts = ~is_user
+    out = pdf.loc[facts, ["partition", "offset", "key", "value"]].assign(
+        user_value=version[facts].to_numpy(), seen=seen[facts].to_numpy()
     )
+    out["user_value"] = out["user_value"].where(out["user_value"].notna(), None)
     out["matched"] = out["seen"] & out["user_value"].notna()
-    if is_user.any():
-        last_user = pdf[is_user].iloc[-1]
-        state.update((True, last_user["value"] if pd.notna(last_user["value"]) else None))
+    for k, v in pdf[is_user].drop_duplicates("key", keep="last")[["key", "value"]].itertuples(index=False):
+        base[k] = v if pd.notna(v) else None
+    state.update((list(base.keys()), list(base.values())))
     yield out
