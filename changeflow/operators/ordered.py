@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 KINDS = ("sum", "count", "max", "min", "last")
 
-# Offsets per chunk when a scan is ordered by offset (2^20).
-OFFSET_CHUNK_BITS = 20
+# Offsets per chunk when a scan is ordered by offset (2^16).
+OFFSET_CHUNK_BITS = 16
 # Milliseconds of log time per chunk when a scan is ordered by log time.
 TIME_CHUNK_MS = 60_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedupe import distinct_records
 from ..operators.ordered import with_log_time
-from ..sources.logs import read_table_log
+from ..sources.logs import read_table_log, spread
 
 # Arrival cut used by the time-travel and upsert jobs: the first two of the four weeks.
 DEFAULT_CUT = "2026-03-16T00:00:00Z"
@@ -22,7 +22,7 @@ def records(spark: SparkSession, tables_dir: str, name: str, columns: list[str])
     """Distinct records of a stored log with ``columns``; key and value decoded to text."""
     raw = read_table_log(spark, tables_dir, name)
     needed = list(dict.fromkeys(["partition", "offset", *columns]))
-    out = distinct_records(raw.select(*needed))
+    out = spread(distinct_records(raw.select(*needed)))
     return _decode(out, needed)
 
 
