@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dedupe import distinct_records
 from ..operators.ordered import with_log_time
+from ..session import ensure_checkpoint_root
 from ..sources.logs import read_table_log, spread
 
 # Arrival cut used by the time-travel and upsert jobs: the first two of the four weeks.
@@ -27,11 +28,18 @@ def records(spark: SparkSession, tables_dir: str, name: str, columns: list[str])
 
 
 def timed_records(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
-    """Distinct records with ``log_time`` and ``columns``; key and value decoded to text."""
+    """Distinct records with ``log_time`` and ``columns``; key and value decoded to text.
+
+    The result is checkpointed to the shared checkpoint folder: jobs read it
+    in several branches (totals and detail of a running aggregate, both sides
+    of an as-of join), and without the cut each branch would rescan the log
+    and repeat the log-time shuffle.
+    """
+    ensure_checkpoint_root(spark)
     raw = read_table_log(spark, tables_dir, name)
     needed = list(dict.fromkeys(["topic", "partition", "offset", "timestamp", *columns]))
     out = with_log_time(raw.select(*needed))
-    return _decode(out, list(dict.fromkeys(["partition", "offset", "log_time", *columns])))
+    return _decode(out, list(dict.fromkeys(["partition", "offset", "log_time", *columns]))).checkpoint(eager=True)
 
 
 def _decode(df: DataFrame, columns: list[str]) -> DataFrame:

@@ -22,7 +22,9 @@ def build_session(master: str = "local[*]", app: str = "changeflow", **conf: str
 
     AQE stays on so that joins against small derived tables are turned into
     broadcast joins only when their measured size is below the threshold,
-    and skewed shuffle partitions are split at run time.
+    and skewed shuffle partitions are split at run time.  Streaming state
+    lives in RocksDB, so de-duplication positions and per-key values can
+    outgrow executor memory.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -33,6 +35,10 @@ def build_session(master: str = "local[*]", app: str = "changeflow", **conf: str
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
