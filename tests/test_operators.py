@@ -69,3 +69,26 @@ def test_hot_key_is_split_across_chunks(spark):
     df = spark.createDataFrame(rows, "k string, t long, i long, v long").withColumn("c", F.floor(F.col("t") / 50))
     got = running(df, ["k"], ["t", "i"], "c", [Agg("n", "count")])
     assert [r.n for r in got.where("k = 'hot'").orderBy("t").collect()] == list(range(1, 501))
+
+
+def test_log_time_never_steps_back_and_copies_collapse(spark):
+    from changeflow.operators.ordered import with_log_time
+
+    # Producer clock steps back 3 s at offset 3; offset 2 is stored twice.
+    rows = [("t", 0, 0, 10), ("t", 0, 1, 12), ("t", 0, 2, 15), ("t", 0, 2, 15), ("t", 0, 3, 12), ("t", 0, 4, 16), ("t", 1, 0, 5)]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long, s long").withColumn(
+        "timestamp", F.timestamp_seconds("s")
+    )
+    out = {(r.partition, r.offset): r.log_time for r in with_log_time(df.drop("s"), bits=1).collect()}
+    secs = {k: int(v.replace(tzinfo=__import__("datetime").timezone.utc).timestamp()) for k, v in out.items()}
+    assert secs == {(0, 0): 10, (0, 1): 12, (0, 2): 15, (0, 3): 15, (0, 4): 16, (1, 0): 5}
+
+
+def test_distinct_records_paths_agree(spark):
+    from changeflow.operators.dedupe import distinct_records
+
+    rows = [(p, o, f"v{p}{o}") for p in range(3) for o in range(50)] + [(1, 7, "v17"), (2, 9, "v29"), (2, 9, "v29")]
+    df = spark.createDataFrame(rows, "partition int, offset long, value string")
+    broadcast = sorted(map(tuple, distinct_records(df).collect()))
+    fallback = sorted(map(tuple, distinct_records(df, broadcast_limit=0).collect()))
+    assert broadcast == fallback == sorted(set(rows))

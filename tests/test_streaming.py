@@ -11,6 +11,8 @@ import json
 import os
 import random
 
+from pyspark.sql import functions as F
+
 from changeflow.plans import balances, enrichment, preferences, words
 from changeflow.streaming import jobs
 
@@ -127,3 +129,42 @@ def test_enrichment_stream(spark, scratch):
     out = jobs.enriched_purchases_stream(spark, live, folder=live, root=os.path.join(scratch, "state"), max_files_per_trigger=1)
     same(out.where("join = 'left'").drop("join"), enrichment.enriched_purchases_left(spark, whole))
     same(out.where("join = 'inner'").drop("join"), enrichment.enriched_purchases_inner(spark, whole))
+
+
+def test_failure_after_sink_write_replays_without_double_counting(spark, scratch):
+    """A batch fails after writing its output; the restarted query replays it into
+    the same folder, so the final counts are unchanged."""
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    from changeflow.functions.text import explode_tokens
+    from changeflow.sources.logs import stream_table_log
+    from changeflow.sources.sinks import write_batch
+
+    rows = lines_log()
+    live = os.path.join(scratch, "live")
+    write_log(live, "line_log", rows, parts=3)
+    whole = os.path.join(scratch, "whole")
+    write_log(whole, "line_log", rows)
+    root = os.path.join(scratch, "state")
+    out = os.path.join(root, "counts")
+
+    def counts():
+        src = stream_table_log(spark, live, "line_log", max_files_per_trigger=1)
+        recs = src.select("partition", "offset", F.col("value").cast("string").alias("value")).dropDuplicates(["partition", "offset"])
+        return words.count_tokens(explode_tokens(recs, "value"))
+
+    def failing_sink(df, batch_id):
+        write_batch(df, out, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("made-up failure after the sink write")
+
+    def run(sink):
+        q = (counts().writeStream.outputMode("update").foreachBatch(sink)
+             .option("checkpointLocation", os.path.join(root, "counts.checkpoint")).trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(failing_sink)
+    run(lambda df, batch_id: write_batch(df, out, batch_id))
+    same(jobs.current_table(spark, root, "counts", "word", ["count"]), words.word_count(spark, whole))
