@@ -11,6 +11,7 @@ import sys
 
 from .plans import audit, balances, enrichment, preferences, profiles, words
 from .session import build_session
+from .sources.sinks import write_records
 from .streaming import jobs as streaming
 
 MODULES = (words, balances, preferences, profiles, enrichment, audit, streaming)
@@ -38,7 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("--out")
-    parser.add_argument("--format", default="parquet")
+    parser.add_argument("--format", default="parquet", help="output format, or 'kafka' to publish to the topic named by --out")
+    parser.add_argument("--kafka-servers", help="kafka.bootstrap.servers for --format kafka")
     parser.add_argument("--show", type=int, default=0)
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--master", default="local[*]")
@@ -52,7 +54,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     df = known[args.job](spark, args.tables_dir)
     if args.out:
-        df.write.mode("overwrite").format(args.format).save(args.out)
+        options = {"kafka.bootstrap.servers": args.kafka_servers} if args.format == "kafka" else {}
+        write_records(df, args.out, fmt=args.format, options=options)
     if args.show:
         df.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -44,9 +44,18 @@ from . import state as st
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
 
+BUCKETS_CONF = "spark.changeflow.stateBuckets"
+
+
 def _bucketed(df: DataFrame, key: str) -> DataFrame:
-    """Add ``bucket``, a hash bucket of ``key``: keys sharing a bucket share one state-function call."""
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(st.BUCKETS)))
+    """Add ``bucket``, a hash bucket of ``key``: keys sharing a bucket share one state-function call.
+
+    The number of buckets comes from ``spark.changeflow.stateBuckets``
+    (default 64); each bucket's state holds its keys, so raise it with the
+    number of keys.  It must stay fixed for the life of a checkpoint.
+    """
+    buckets = int(df.sparkSession.conf.get(BUCKETS_CONF, str(st.BUCKETS)))
+    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
 
 def _finish(query: StreamingQuery) -> None:
