@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from changeflow.plans import audit, enrichment, oracles, preferences, profiles, words
+from changeflow.plans import audit, balances, enrichment, oracles, preferences, profiles, words
 
 from .helpers import data_root, duck, rows
 
@@ -41,6 +41,12 @@ JOBS = {
     "purchase_ingest": profiles.purchase_ingest,
     "purchases_by_title": profiles.purchases_by_title,
     "preference_counts_as_of": preferences.preference_counts_as_of,
+    "transaction_rejects": balances.transaction_rejects,
+    "transaction_ingest": balances.transaction_ingest,
+    "account_balances": balances.account_balances,
+    "account_balance_changelog": balances.account_balance_changelog,
+    "account_daily_totals": balances.account_daily_totals,
+    "top_accounts": balances.top_accounts,
 }
 
 

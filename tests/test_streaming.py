@@ -118,6 +118,7 @@ def test_enrichment_stream(spark, scratch):
             value = rng.choice([json.dumps({"firstName": f"n{i}"}), None, "{}"])
             users.append(record(100 + i, key, value, partition=int(key) % 2, seconds=i, topic="users"))
         else:
+            # Made-up purchases; some values are deliberately malformed.
             value = rng.choice([json.dumps({"title": f"t{i}"}), "{bad"])
             buys.append(record(100 + i, rng.choice([key, "9"]), value, partition=int(key) % 2, seconds=i, topic="buys"))
     whole = os.path.join(scratch, "whole")
