@@ -1,4 +1,4 @@
-"""The record sequences of the original applications' tests, replayed through the jobs."""
+"""Short record sequences whose exact, ordered outputs are known, replayed through the jobs."""
 
 from __future__ import annotations
 
