@@ -164,8 +164,9 @@ BUCKET_PROFILE_STATE = "keys array<string>, user_values array<string>"
 
 def bucketed_current_profile(bucket, frames, state) -> Iterator[pd.DataFrame]:
     """Per bucket of user ids, each in (log time, user records first, partition, offset)
-    order: keep each key's current profile version and give every purchase the version
-    current on arrival (``seen``: a version exists; ``matched``: it is not a delete)."""
+    order: keep each key's live profile version and give every purchase the version
+    current on arrival (``matched``: a live version exists).  Deleted users are
+    removed from the state, so it holds only live profiles."""
     pdf = _concat(frames)
     if pdf.empty:
         return
@@ -187,6 +188,9 @@ def bucketed_current_profile(bucket, frames, state) -> Iterator[pd.DataFrame]:
     out["user_value"] = out["user_value"].where(out["user_value"].notna(), None)
     out["matched"] = out["seen"] & out["user_value"].notna()
     for k, v in pdf[is_user].drop_duplicates("key", keep="last")[["key", "value"]].itertuples(index=False):
-        base[k] = v if pd.notna(v) else None
+        if pd.notna(v):
+            base[k] = v
+        else:
+            base.pop(k, None)  # a deleted user leaves the state: no version means no match
     state.update((list(base.keys()), list(base.values())))
     yield out
