@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -43,6 +44,11 @@ from . import state as st
 
 NO_TIMEOUT = GroupStateTimeout.NoTimeout
 
+# The state functions run in Python workers.  Pickling their module by value
+# ships the code with each task, so executors need not have this package
+# installed or on their path.
+cloudpickle.register_pickle_by_value(st)
+
 
 BUCKETS_CONF = "spark.changeflow.stateBuckets"
 
