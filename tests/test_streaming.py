@@ -169,3 +169,25 @@ def test_failure_after_sink_write_replays_without_double_counting(spark, scratch
         run(failing_sink)
     run(lambda df, batch_id: write_batch(df, out, batch_id))
     same(jobs.current_table(spark, root, "counts", "word", ["count"]), words.word_count(spark, whole))
+
+
+def test_stream_runs_where_workers_cannot_import_the_package(scratch):
+    """The state functions travel with their tasks: a driver that found the package
+    through its own ``sys.path`` (not inherited by workers) can still run a stream."""
+    import subprocess
+    import sys
+
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    write_log(scratch, "pref_log", pref_log())
+    script = f"""
+import sys, tempfile
+sys.path.insert(0, {repo!r})
+from changeflow.session import build_session
+from changeflow.streaming import jobs
+spark = build_session("local[2]", spark__sql__shuffle__partitions="2")
+spark.sparkContext.setCheckpointDir(tempfile.mkdtemp())
+print("ROWS", jobs.preference_counts_stream(spark, {scratch!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
+    assert "ROWS" in done.stdout, done.stderr[-2000:]
