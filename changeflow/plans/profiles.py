@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.json import integer_of, settle, string_field, string_of, with_fields, with_object
+from ..functions.sketch import distinct_estimate
 from ..functions.time import utc_day
 from ..operators import upsert
 from ..operators.changelog import latest_by_key, live
@@ -182,7 +183,7 @@ def approx_distinct_buyers(spark: SparkSession, tables_dir: str, lg_nom_entries:
     p = p.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn("day", utc_day(F.col("log_time")))
     return p.groupBy("day").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("key", lg_nom_entries)).cast("bigint").alias("buyers"),
+        distinct_estimate(F.col("key"), lg_nom_entries).alias("buyers"),
     )
 
 

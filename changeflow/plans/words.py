@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.sketch import distinct_estimate
 from ..functions.text import explode_tokens
 from ..functions.time import utc_day
 from ..operators import upsert
@@ -91,8 +92,7 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_nom_entries:
     """
     lines = records(spark, tables_dir, LINE_LOG, ["value"])
     toks = explode_tokens(lines, "value")
-    sketch = F.theta_sketch_agg("token", lg_nom_entries)
-    return toks.agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_words"))
+    return toks.agg(distinct_estimate(F.col("token"), lg_nom_entries).alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, share: float = 1 / 500) -> DataFrame:
