@@ -17,7 +17,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) ->
     """Learn good from bad text from ``labels`` (doc_id, quality 0 or 1), over up to ``sample`` documents of each.
 
     Rows with a null id or label, and labels without a document, teach nothing.
-    Without labelled rows every text scores one half.
+    Without labelled rows every text counts as good.
     """
     texts = labelled_sample(docs, labels, "quality", sample)
     return fit(texts[1], texts[0], window=WINDOW)

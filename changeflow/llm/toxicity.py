@@ -21,7 +21,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, *, sample: int = SAMPLE) ->
 
     Letters A-Z count the same in either case.  Rows with a null id or label,
     and labels without a document, teach nothing.  Without labelled rows every
-    text scores one half.
+    text counts as ordinary.
     """
     texts = labelled_sample(docs, labels, "toxic", sample)
     return fit(texts[0], texts[1], window=WINDOW, lower=True)
