@@ -19,12 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _OBJECT_START = r"^[ \t\n\r]*\{"
+_END = "end of record value"
 
 
 def parse_object(text: Column) -> Column:
-    """The value as a VARIANT when it is a well-formed JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.rlike(_OBJECT_START), parsed)
+    """The value as a VARIANT when it is a well-formed JSON object, else null.
+
+    The parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first of two array elements: the second is the end
+    mark only if nothing but the object came before it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == F.lit(_END)
+    return F.when(text.rlike(_OBJECT_START) & whole, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def field(obj: Column, name: str) -> Column:

@@ -13,7 +13,7 @@ from .json import as_text
 
 # ISO-8601 instant text in UTC: date, 'T', time with seconds, 0-9 fraction
 # digits, 'Z' (letters in either case).
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?[Zz]$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-5][0-9](\.[0-9]{1,9})?[Zz]$"
 
 # Range of epoch seconds that a Spark timestamp can hold (years 1 to 9999).
 MIN_EPOCH_SECONDS = -62135596800

@@ -1,37 +1,14 @@
-"""Removing re-delivered copies of records without shuffling their payloads."""
+"""Removing re-delivered copies of records."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Positions held by copies that may be broadcast to every task (16-24 bytes each).
-BROADCAST_POSITIONS_LIMIT = 2_000_000
 
-
-def distinct_records(
-    df: DataFrame, position: list[str] | tuple = ("partition", "offset"), *, broadcast_limit: int = BROADCAST_POSITIONS_LIMIT
-) -> DataFrame:
+def distinct_records(df: DataFrame, position: list[str] | tuple = ("partition", "offset")) -> DataFrame:
     """One row per record position.
 
-    A plain ``dropDuplicates`` shuffles every row with its value.  Copies are
-    rare, so instead the positions alone (narrow columns, pruned at the scan)
-    are counted; when the positions held by copies are few enough, checked by
-    counting them, they are broadcast and the log is split without a shuffle
-    into rows at single positions and rows at copied positions, the latter
-    reduced with ``dropDuplicates``.  Beyond the limit, or on a stream, it
-    falls back to ``dropDuplicates``.
+    Project to the columns that are needed first: they are shuffled by
+    position, which also deals a log stored in few splits over all tasks.
     """
-    pos = list(position)
-    if df.isStreaming:
-        return df.dropDuplicates(pos)
-    copied = df.select(*pos).groupBy(*pos).count().where(F.col("count") > 1).select(*pos)
-    n = copied.count()
-    if n == 0:
-        return df
-    if n > broadcast_limit:
-        return df.dropDuplicates(pos)
-    small = F.broadcast(copied)
-    single = df.join(small, on=pos, how="left_anti")
-    copies = df.join(small, on=pos, how="left_semi").dropDuplicates(pos)
-    return single.unionByName(copies)
+    return df.dropDuplicates(list(position))

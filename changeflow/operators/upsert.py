@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +35,10 @@ def _commit(spark: SparkSession, table_dir: str, version: int, batch: str) -> No
 def _log(spark: SparkSession, table_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema("version int, batch string").parquet(_commits(table_dir))
-    except Exception:  # no commit yet
-        return None
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None  # no commit yet
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:

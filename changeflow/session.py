@@ -9,6 +9,7 @@ machine-local path.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -63,13 +64,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_root(spark: SparkSession) -> str:
-    """Use the configured shared folder, or set a fresh local one when none is set.
+    """The configured shared folder; a session on one machine without one gets a fresh local folder.
 
-    Only for single-machine runs such as tests; a cluster names its own.
+    On a cluster an unset folder is an error: executors do not share local
+    folders.
     """
     try:
         return checkpoint_root(spark)
     except RuntimeError:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise
         root = tempfile.mkdtemp(prefix="changeflow-")
         spark.sparkContext.setCheckpointDir(root)
         return checkpoint_root(spark)

@@ -73,32 +73,21 @@ def read_table_log(spark: SparkSession, tables_dir: str, name: str, *, stream: b
     return read_log(spark, log_path(tables_dir, name), stream=stream, options=options)
 
 
-def stream_table_log(spark: SparkSession, folder: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a log as a stream from the files ``<name>*.parquet`` in ``folder``.
+def stream_table_log(spark: SparkSession, tables_dir: str, name: str, *, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read the stored log ``name`` as a stream.
 
-    New files written to the folder are picked up as new batches;
-    ``max_files_per_trigger`` bounds the size of each batch.
+    A log stored as a folder is followed by its own path: files added to it
+    are picked up as new batches.  A log stored as one file is read through
+    its parent folder, by exactly its name.  ``max_files_per_trigger`` bounds
+    the size of each batch.
     """
-    options = {"pathGlobFilter": f"{name}*.parquet"}
-    if max_files_per_trigger:
-        options["maxFilesPerTrigger"] = str(max_files_per_trigger)
-    return read_log(spark, folder, stream=True, options=options)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
-
-    A log stored as one large row group is read by one task, and the JSON
-    parsing that follows would run serially.  Then, and only then, the rows
-    are redistributed round-robin over ``defaultParallelism`` partitions; a
-    log stored in many files already has enough splits and is left alone.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
-        return df
-    return df if splits >= cores else df.repartition(cores)
+    path = log_path(tables_dir, name)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    options = {"maxFilesPerTrigger": str(max_files_per_trigger)} if max_files_per_trigger else {}
+    if files.getFileStatus(place).isDirectory():
+        return read_log(spark, path, stream=True, options=options)
+    return read_log(spark, tables_dir, stream=True, options=options | {"pathGlobFilter": os.path.basename(path)})
 
 
 def decoded(df: DataFrame) -> DataFrame:

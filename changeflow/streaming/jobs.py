@@ -1,23 +1,22 @@
 """The jobs as Structured Streaming queries.
 
 Every query reads its log(s) as a stream with the fixed schema, keeps its
-state in the checkpoint under ``root`` and writes through a sink that makes
-replays harmless:
-
-* aggregates in ``update`` mode go through ``foreachBatch``, which overwrites
-  one folder per batch id; the current table is each key's row from the
-  latest batch (:func:`current_table`);
-* row outputs go to file sinks in ``append`` mode, whose commit log makes
-  them exactly-once.
-
-Jobs that must emit every intermediate value in log order run as a chain of
-queries joined by append-only folders: the first adds log time per log
-partition, the next keeps a per-key running value.  Spark runs one
-``applyInPandasWithState`` per query, hence the chain.
+progress in the checkpoint under ``root`` and writes through a sink that makes
+replays harmless.  There are two kinds:
+
+* Word counts and balances do not depend on the order of records.  They are
+  streaming aggregates in ``update`` mode; ``foreachBatch`` overwrites one
+  folder per batch id, and the current table is each key's row from the latest
+  batch (:func:`current_table`).
+* Running values, colour counts and enriched purchases depend on the order of
+  the log, and records may arrive in another: files are read out of turn, and
+  log partitions run ahead of each other.  Their records are first appended to
+  a stored log under ``root``, exactly once, and the result is derived from
+  that log in log order by the same plan as the batch job.  A record that comes
+  late therefore takes its proper place, whatever batch or run brought it.
 
 The functions run the queries with ``availableNow`` and return the result
-table as a batch DataFrame; the ``start_*`` pieces can equally run
-continuously.  Stopping and re-running with the same ``root`` resumes from
+table as a batch DataFrame.  Running again with the same ``root`` resumes from
 the checkpoints without losing or repeating records.
 """
 
@@ -25,43 +24,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.text import explode_tokens
 from ..functions.time import floor_millis, millis_not_before_epoch
 from ..operators.changelog import latest_by_key
+from ..plans import balances, enrichment, preferences, words
 from ..plans.balances import parse_transactions
-from ..plans.enrichment import OUTPUT as ENRICHED, enrich
 from ..plans.words import count_tokens
 from ..session import fresh_dir
-from ..sources.logs import LINE_LOG, PREF_LOG, PURCHASE_LOG, TXN_LOG, USER_LOG, stream_table_log
+from ..sources.logs import LINE_LOG, PREF_LOG, PURCHASE_LOG, TXN_LOG, USER_LOG, log_path, stream_table_log
 from ..sources.sinks import fan_out, write_batch
-from . import state as st
-
-NO_TIMEOUT = GroupStateTimeout.NoTimeout
-
-# The state functions run in Python workers.  Pickling their module by value
-# ships the code with each task, so executors need not have this package
-# installed or on their path.
-cloudpickle.register_pickle_by_value(st)
-
-
-BUCKETS_CONF = "spark.changeflow.stateBuckets"
-
-
-def _bucketed(df: DataFrame, key: str) -> DataFrame:
-    """Add ``bucket``, a hash bucket of ``key``: keys sharing a bucket share one state-function call.
-
-    The number of buckets comes from ``spark.changeflow.stateBuckets``
-    (default 64); each bucket's state holds its keys, so raise it with the
-    number of keys.  It must stay fixed for the life of a checkpoint.
-    """
-    buckets = int(df.sparkSession.conf.get(BUCKETS_CONF, str(st.BUCKETS)))
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -112,69 +87,21 @@ def _decoded(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(*[F.col(c).cast("string").alias(c) if c in ("key", "value") else F.col(c) for c in cols])
 
 
-# --- log time ------------------------------------------------------------
-
-def start_log_time(df: DataFrame, payload: list[tuple[str, str]], root: str, name: str) -> StreamingQuery:
-    """Add ``log_us`` (log time, epoch microseconds) per (topic, partition) and append.
-
-    ``payload`` lists ``(column, type)`` carried along, e.g. the decoded value.
-    """
-    cols = [c for c, _ in payload]
-    prepared = df.select(
-        "topic", "partition", "offset", F.unix_micros("timestamp").alias("ts_us"),
-        *[F.col(c).cast(t).alias(c) for c, t in payload],
-    )
-    schema = ", ".join(["topic string", "partition int", "offset long", *[f"{c} {t}" for c, t in payload], "log_us long"])
-    timed = prepared.groupBy("topic", "partition").applyInPandasWithState(
-        st.log_time, schema, st.LOG_TIME_STATE, "append", NO_TIMEOUT
-    )
-    return start_append(timed.select("topic", "partition", "offset", *cols, "log_us"), root, name)
-
-
-def read_stage(spark: SparkSession, root: str, name: str, schema: str, max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(os.path.join(root, name))
-
-
-# --- word counts -----------------------------------------------------------
+# --- aggregates that do not depend on log order ---------------------------------
 
 def word_count_stream(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Word counts kept current over the line log read as a stream; returns the final counts."""
     root = root or fresh_dir(spark, "word_count_stream")
-    src = _source(spark, folder or tables_dir, LINE_LOG, max_files_per_trigger)
+    src = _source(spark, tables_dir, LINE_LOG, max_files_per_trigger)
     recs = _decoded(src.select("partition", "offset", "value").dropDuplicates(["partition", "offset"]), ["partition", "offset", "value"])
     _finish(start_updates(count_tokens(explode_tokens(recs, "value")), root, "counts"))
     return current_table(spark, root, "counts", "word", ["count"])
 
 
-def word_count_stream_every_update(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """The count of each word after every occurrence, appended as the stream advances."""
-    root = root or fresh_dir(spark, "word_count_every_update")
-    src = _source(spark, folder or tables_dir, LINE_LOG, max_files_per_trigger)
-    _finish(start_log_time(_decoded(src, ["topic", "partition", "offset", "timestamp", "value"]), [("value", "string")], root, "timed"))
-    timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, value string, log_us long")
-    toks = explode_tokens(timed, "value", keep=["partition", "offset", "log_us"]).withColumnRenamed("token", "word")
-    counted = _bucketed(toks, "word").groupBy("bucket").applyInPandasWithState(
-        st.bucketed_running_count("word", ["log_us", "partition", "offset", "pos"], ["partition", "offset", "pos", "word", "count"]),
-        "partition int, offset long, pos int, word string, count long",
-        st.BUCKET_COUNT_STATE,
-        "append",
-        NO_TIMEOUT,
-    )
-    _finish(start_append(counted, root, "changelog"))
-    return spark.read.parquet(os.path.join(root, "changelog"))
-
-
-# --- balances --------------------------------------------------------------
-
 def account_balances_stream(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Balances kept current over the transaction log read as a stream.
 
@@ -183,12 +110,12 @@ def account_balances_stream(
     batch's folder, so a replayed batch writes the same rows again.
     """
     root = root or fresh_dir(spark, "balances_stream")
-    src = _source(spark, folder or tables_dir, TXN_LOG, max_files_per_trigger)
+    src = _source(spark, tables_dir, TXN_LOG, max_files_per_trigger)
     recs = _decoded(src.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"]),
                     ["partition", "offset", "timestamp", "value"])
     parsed = parse_transactions(recs)
     _finish(start_append(parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"), root, "rejects"))
-    src2 = _source(spark, folder or tables_dir, TXN_LOG, max_files_per_trigger)
+    src2 = _source(spark, tables_dir, TXN_LOG, max_files_per_trigger)
     recs2 = _decoded(src2.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"]),
                      ["partition", "offset", "timestamp", "value"])
     valid = parse_transactions(recs2).where(F.col("reason").isNull() & F.col("name").isNotNull())
@@ -202,129 +129,72 @@ def account_balances_stream(
     return current.select("name", "balance", "count", F.timestamp_millis(millis_not_before_epoch(F.col("max_ms"))).alias("lastTime"))
 
 
+# --- jobs that depend on log order ---------------------------------------------
+
+def received(spark: SparkSession, tables_dir: str, names: list[str], root: str, max_files: int | None = None) -> str:
+    """Append new records of the logs ``names`` to stored logs under ``root``; returns their folder."""
+    folder = os.path.join(root, "received")
+    for name in names:
+        writer = _source(spark, tables_dir, name, max_files).writeStream.outputMode("append").format("parquet")
+        writer = writer.option("path", log_path(folder, name)).option("checkpointLocation", os.path.join(root, f"{name}.checkpoint"))
+        _finish(writer.trigger(availableNow=True).start())
+    return folder
+
+
+def word_count_stream_every_update(
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The count of each word after every occurrence, over all records received so far."""
+    root = root or fresh_dir(spark, "word_count_every_update")
+    return words.word_count_changelog(spark, received(spark, tables_dir, [LINE_LOG], root, max_files_per_trigger))
+
+
 def account_balance_stream_every_update(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """The balance after every transaction, appended as the stream advances."""
+    """The balance after every transaction, over all records received so far."""
     root = root or fresh_dir(spark, "balances_every_update")
-    src = _source(spark, folder or tables_dir, TXN_LOG, max_files_per_trigger)
-    _finish(start_log_time(_decoded(src, ["topic", "partition", "offset", "timestamp", "value"]), [("value", "string")], root, "timed"))
-    timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, value string, log_us long")
-    valid = parse_transactions(timed).where(F.col("reason").isNull() & F.col("name").isNotNull())
-    valid = valid.select("partition", "offset", "log_us", "name", "amount", floor_millis(F.col("time_us")).alias("time_ms"))
-    run = _bucketed(valid, "name").groupBy("bucket").applyInPandasWithState(
-        st.bucketed_running_balance,
-        "partition int, offset long, name string, balance long, count long, max_ms long",
-        st.BUCKET_BALANCE_STATE,
-        "append",
-        NO_TIMEOUT,
-    )
-    _finish(start_append(run, root, "changelog"))
-    out = spark.read.parquet(os.path.join(root, "changelog"))
-    return out.select(
-        "partition", "offset", "name", "balance", "count",
-        F.timestamp_millis(millis_not_before_epoch(F.col("max_ms"))).alias("lastTime"),
-    )
+    return balances.account_balance_changelog(spark, received(spark, tables_dir, [TXN_LOG], root, max_files_per_trigger))
 
 
-# --- colour counts -----------------------------------------------------------
-
 def preference_counts_stream(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Users per current colour over the preference log read as an upsert stream.
-
-    Each user's colour lives in keyed state; changes become retraction and
-    addition deltas (appended), which a second stateful step sums per colour
-    in update mode, so vacated colours are written with count 0.
-    """
+    """Users per current colour over the preference log read as an upsert stream; vacated colours stay at 0."""
     root = root or fresh_dir(spark, "preference_stream")
-    src = _source(spark, folder or tables_dir, PREF_LOG, max_files_per_trigger)
-    recs = _decoded(src.select("partition", "offset", "key", "value"), ["partition", "offset", "key", "value"])
-    deltas = _bucketed(recs.where(F.col("key").isNotNull()), "key").groupBy("bucket").applyInPandasWithState(
-        st.bucketed_colour_deltas, "partition int, offset long, step int, color string, delta long",
-        st.BUCKET_COLOUR_STATE, "append", NO_TIMEOUT,
-    )
-    counts = deltas.groupBy("color").agg(F.sum("delta").alias("count"))
-    _finish(start_updates(counts, root, "counts"))
-    return current_table(spark, root, "counts", "color", ["count"])
+    return preferences.preference_counts(spark, received(spark, tables_dir, [PREF_LOG], root, max_files_per_trigger))
 
 
 def preference_count_stream_every_update(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Every retraction and addition with the colour's count after it, in log order."""
+    """Every retraction and addition with the colour's count after it, over all records received so far."""
     root = root or fresh_dir(spark, "preference_every_update")
-    src = _source(spark, folder or tables_dir, PREF_LOG, max_files_per_trigger)
-    _finish(start_log_time(_decoded(src, ["topic", "partition", "offset", "timestamp", "key", "value"]),
-                           [("key", "string"), ("value", "string")], root, "timed"))
-    timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, key string, value string, log_us long")
-    users = timed.where(F.col("key").isNotNull()).select("partition", "offset", "log_us", "key", "value")
-    deltas = _bucketed(users, "key").groupBy("bucket").applyInPandasWithState(
-        st.bucketed_colour_deltas, "partition int, offset long, log_us long, step int, color string, delta long",
-        st.BUCKET_COLOUR_STATE, "append", NO_TIMEOUT,
-    )
-    _finish(start_append(deltas, root, "deltas"))
-    staged = read_stage(spark, root, "deltas", "partition int, offset long, log_us long, step int, color string, delta long")
-    counted = staged.groupBy("color").applyInPandasWithState(
-        st.running_sum(["log_us", "partition", "offset", "step"], "delta", ["partition", "offset", "step", "color", "count"]),
-        "partition int, offset long, step int, color string, count long",
-        st.COUNT_STATE,
-        "append",
-        NO_TIMEOUT,
-    )
-    _finish(start_append(counted, root, "changelog"))
-    return spark.read.parquet(os.path.join(root, "changelog"))
+    return preferences.preference_count_changelog(spark, received(spark, tables_dir, [PREF_LOG], root, max_files_per_trigger))
 
 
-# --- enrichment -----------------------------------------------------------
-
 def enriched_purchases_stream(
-    spark: SparkSession, tables_dir: str, *, folder: str | None = None, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Purchases enriched from a live user table; one pass feeds the left and inner outputs.
 
-    Both logs are streamed; user records only update each key's state and
-    purchases emit.  The enriched batch is computed once and written to both
-    outputs (``root/left`` and ``root/inner``), one folder per batch id.
+    Both logs are streamed.  The enriched purchases are computed once a run
+    and written to both outputs, a new folder each under ``root/left`` and
+    ``root/inner``; the result is read from there.
     """
     root = root or fresh_dir(spark, "enrich_stream")
-    where = folder or tables_dir
-    cols = ["topic", "partition", "offset", "timestamp", "key", "value"]
-    users = _decoded(_source(spark, where, USER_LOG, max_files_per_trigger), cols).withColumn("side", F.lit(0))
-    buys = _decoded(_source(spark, where, PURCHASE_LOG, max_files_per_trigger), cols).withColumn("side", F.lit(1))
-    _finish(start_log_time(users.unionByName(buys), [("key", "string"), ("value", "string"), ("side", "int")], root, "timed"))
-    timed = read_stage(spark, root, "timed", "topic string, partition int, offset long, key string, value string, side int, log_us long")
-    events = timed.where(F.col("key").isNotNull() & ((F.col("side") == 0) | F.col("value").isNotNull()))
-    keyed = _bucketed(events.select("partition", "offset", "log_us", "side", "key", "value"), "key")
-    matched = keyed.groupBy("bucket").applyInPandasWithState(
-        st.bucketed_current_profile,
-        "partition int, offset long, key string, value string, user_value string, seen boolean, matched boolean",
-        st.BUCKET_PROFILE_STATE,
-        "append",
-        NO_TIMEOUT,
-    )
-    left_dir, inner_dir = os.path.join(root, "left"), os.path.join(root, "inner")
-
-    def write_both(batch: DataFrame, batch_id: int) -> None:
-        enriched = enrich(batch)
-        fan_out(
-            enriched,
-            batch_id,
-            [
-                lambda df, i: write_batch(df.select(*ENRICHED), left_dir, i),
-                lambda df, i: write_batch(df.where(F.col("matched")).select(*ENRICHED), inner_dir, i),
-            ],
-        )
-
-    query = (
-        matched.writeStream.outputMode("append")
-        .foreachBatch(write_both)
-        .option("checkpointLocation", os.path.join(root, "enriched.checkpoint"))
-        .trigger(availableNow=True)
-        .start()
+    folder = received(spark, tables_dir, [USER_LOG, PURCHASE_LOG], root, max_files_per_trigger)
+    run = fresh_dir(spark, "run").rsplit("-", 1)[1]
+    left_dir, inner_dir = (os.path.join(root, kind, run) for kind in ("left", "inner"))
+    output = enrichment.OUTPUT
+    fan_out(
+        enrichment.asof_enriched(spark, folder),
+        0,
+        [
+            lambda df, i: write_batch(df.select(*output), left_dir, i),
+            lambda df, i: write_batch(df.where(F.col("matched")).select(*output), inner_dir, i),
+        ],
     )
-    _finish(query)
-    left = spark.read.parquet(left_dir).select(F.lit("left").alias("join"), *ENRICHED)
-    inner = spark.read.parquet(inner_dir).select(F.lit("inner").alias("join"), *ENRICHED)
+    left = spark.read.parquet(left_dir).select(F.lit("left").alias("join"), *output)
+    inner = spark.read.parquet(inner_dir).select(F.lit("inner").alias("join"), *output)
     return left.unionByName(inner)

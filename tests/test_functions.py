@@ -83,3 +83,20 @@ def test_eight_byte_counts_round_trip(spark):
     for r in df.select("n", "b", bytes8_to_long(F.col("b")).alias("back")).collect():
         assert bytes(r.b) == r.n.to_bytes(8, "big", signed=True)
         assert r.back == r.n
+
+
+def test_only_a_whole_object_is_an_object(spark):
+    from changeflow.functions.json import string_field, with_object
+
+    # Made-up record values, most of them deliberately malformed.
+    values = ['{"a": "x"}', ' {"a": "x"}\n', '{"a": "x"} trailing', '{"a": "x"}, {"a": "y"}', '{"a": "x"}]', '{"a": "x"', "[1]", "", None]
+    df = with_object(spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, value string"), "value", "o")
+    got = [r.a for r in df.select("i", string_field(df["o"], "a").alias("a")).orderBy("i").collect()]
+    assert got == ["x", "x"] + [None] * 7
+
+
+def test_second_sixty_is_no_instant(spark):
+    from changeflow.functions.time import ISO_INSTANT
+
+    rows = spark.createDataFrame([("2026-03-02T10:00:59Z",), ("2026-03-02T10:00:60Z",)], "t string")
+    assert [r.ok for r in rows.select(rows["t"].rlike(ISO_INSTANT).alias("ok")).collect()] == [True, False]

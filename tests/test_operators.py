@@ -84,11 +84,10 @@ def test_log_time_never_steps_back_and_copies_collapse(spark):
     assert secs == {(0, 0): 10, (0, 1): 12, (0, 2): 15, (0, 3): 15, (0, 4): 16, (1, 0): 5}
 
 
-def test_distinct_records_paths_agree(spark):
+def test_distinct_records_keeps_one_row_per_position(spark):
     from changeflow.operators.dedupe import distinct_records
 
     rows = [(p, o, f"v{p}{o}") for p in range(3) for o in range(50)] + [(1, 7, "v17"), (2, 9, "v29"), (2, 9, "v29")]
     df = spark.createDataFrame(rows, "partition int, offset long, value string")
-    broadcast = sorted(map(tuple, distinct_records(df).collect()))
-    fallback = sorted(map(tuple, distinct_records(df, broadcast_limit=0).collect()))
-    assert broadcast == fallback == sorted(set(rows))
+    kept = sorted(map(tuple, distinct_records(df).collect()))
+    assert kept == sorted(set(rows))

@@ -1,8 +1,8 @@
 """Streaming jobs equal their batch counterparts for any batching and across a restart.
 
-Input is split into files read one per batch; the stream is run over the
-first files, stopped, and resumed over the rest from the same checkpoints.
-Each log partition arrives in offset order, as a log consumer receives it.
+Input is a folder of files read one per batch; the stream is run over some of
+them, stopped, and resumed over the rest from the same checkpoints.  Later
+records come first, so no result may depend on the order of arrival.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import random
+import tempfile
 
 from pyspark.sql import functions as F
 
@@ -55,21 +56,29 @@ def pref_log(n=60):
     return rows
 
 
-def resume(spark, scratch, name, rows, run, parts=4):
-    """Run ``run`` over the first half of the files, then again after the rest arrive."""
-    live, whole = os.path.join(scratch, "live"), os.path.join(scratch, "whole")
-    write_log(whole, name, rows)
-    pieces = os.path.join(scratch, "pieces")
+def deliver(folder, name, rows, parts, files, times=None):
+    """Add the given ``files`` of a log cut into ``parts`` to the log folder, with chosen modification times."""
+    pieces = tempfile.mkdtemp(dir=folder)
     write_log(pieces, name, rows, parts=parts)
-    files = sorted(os.listdir(pieces))
+    log = os.path.join(folder, f"{name}.parquet")
+    os.makedirs(log, exist_ok=True)
+    for i, f in enumerate(sorted(os.listdir(pieces))):
+        if i in files:
+            os.link(os.path.join(pieces, f), os.path.join(log, f))
+            os.utime(os.path.join(log, f), times and (times[i], times[i]))
+
+
+def resume(spark, scratch, name, rows, run, parts=4, first=(0, 1)):
+    """Run ``run`` over some files of a log, newest records first, then again after the rest arrive."""
+    live, whole, root = (os.path.join(scratch, d) for d in ("live", "whole", "state"))
+    write_log(whole, name, rows)
     os.makedirs(live)
-    root = os.path.join(scratch, "state")
-    for f in files[: parts // 2]:
-        os.link(os.path.join(pieces, f), os.path.join(live, f))
-    run(spark, live, folder=live, root=root, max_files_per_trigger=1)
-    for f in files[parts // 2 :]:
-        os.link(os.path.join(pieces, f), os.path.join(live, f))
-    return run(spark, live, folder=live, root=root, max_files_per_trigger=1), whole
+    write_log(live, f"{name}_old", rows[:5])  # a neighbour that must not be read
+    times = [1_700_000_000 - 100 * i for i in range(parts)]
+    deliver(live, name, rows, parts, first, times)
+    run(spark, live, root=root, max_files_per_trigger=1)
+    deliver(live, name, rows, parts, set(range(parts)) - set(first), times)
+    return run(spark, live, root=root, max_files_per_trigger=1), whole
 
 
 def same(a, b):
@@ -124,10 +133,14 @@ def test_enrichment_stream(spark, scratch):
     whole = os.path.join(scratch, "whole")
     write_log(whole, "user_log", users)
     write_log(whole, "purchase_log", buys)
-    live = os.path.join(scratch, "live")
-    write_log(live, "user_log", users, parts=2)
-    write_log(live, "purchase_log", buys, parts=2)
-    out = jobs.enriched_purchases_stream(spark, live, folder=live, root=os.path.join(scratch, "state"), max_files_per_trigger=1)
+    live, root = os.path.join(scratch, "live"), os.path.join(scratch, "state")
+    os.makedirs(live)
+    # Purchases are read one run before their users' earlier records.
+    deliver(live, "user_log", users, 2, [1])
+    deliver(live, "purchase_log", buys, 2, [0, 1])
+    jobs.enriched_purchases_stream(spark, live, root=root, max_files_per_trigger=1)
+    deliver(live, "user_log", users, 2, [0])
+    out = jobs.enriched_purchases_stream(spark, live, root=root, max_files_per_trigger=1)
     same(out.where("join = 'left'").drop("join"), enrichment.enriched_purchases_left(spark, whole))
     same(out.where("join = 'inner'").drop("join"), enrichment.enriched_purchases_inner(spark, whole))
 
@@ -144,7 +157,8 @@ def test_failure_after_sink_write_replays_without_double_counting(spark, scratch
 
     rows = lines_log()
     live = os.path.join(scratch, "live")
-    write_log(live, "line_log", rows, parts=3)
+    os.makedirs(live)
+    deliver(live, "line_log", rows, 3, [0, 1, 2])
     whole = os.path.join(scratch, "whole")
     write_log(whole, "line_log", rows)
     root = os.path.join(scratch, "state")
@@ -171,23 +185,16 @@ def test_failure_after_sink_write_replays_without_double_counting(spark, scratch
     same(jobs.current_table(spark, root, "counts", "word", ["count"]), words.word_count(spark, whole))
 
 
-def test_stream_runs_where_workers_cannot_import_the_package(scratch):
-    """The state functions travel with their tasks: a driver that found the package
-    through its own ``sys.path`` (not inherited by workers) can still run a stream."""
-    import subprocess
-    import sys
+def test_streams_follow_the_batch_jobs_when_later_files_come_first(spark, scratch):
+    out, whole = resume(spark, scratch, "pref_log", pref_log(), jobs.preference_count_stream_every_update, first=(2, 3))
+    same(out, preferences.preference_count_changelog(spark, whole))
+
 
-    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    write_log(scratch, "pref_log", pref_log())
-    script = f"""
-import sys, tempfile
-sys.path.insert(0, {repo!r})
-from changeflow.session import build_session
-from changeflow.streaming import jobs
-spark = build_session("local[2]", spark__sql__shuffle__partitions="2")
-spark.sparkContext.setCheckpointDir(tempfile.mkdtemp())
-print("ROWS", jobs.preference_counts_stream(spark, {scratch!r}).count())
-"""
-    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
-    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True, timeout=600)
-    assert "ROWS" in done.stdout, done.stderr[-2000:]
+def test_planning_a_job_starts_no_spark_job(spark, scratch):
+    write_log(scratch, "line_log", lines_log())
+    write_log(scratch, "txn_log", txn_log())
+    spark.sparkContext.setJobGroup("planning", "")
+    words.word_count(spark, scratch), balances.account_balances(spark, scratch)
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not started
