@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Word ids kept by one worker.  Beyond it the table starts anew, which costs time but changes no result.
-CACHED_IDS = 12_000_000
+CACHED_IDS = 4_000_000
 
 
 class WordCache:
@@ -25,8 +25,8 @@ class WordCache:
 
     def clear(self) -> None:
         self.hashes = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.counts = np.zeros(0, np.int32)
         self.ids = np.zeros(0, np.int32)
 
     def _place(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -54,6 +54,6 @@ class WordCache:
             at, _ = self._place(distinct)
         at = at[back]
         counts = self.counts[at]
-        out = np.concatenate([[0], np.cumsum(counts)])
+        out = np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
         from_ = np.repeat(self.starts[at] - out[:-1], counts) + np.arange(out[-1])
         return self.ids[from_], out
