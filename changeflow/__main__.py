@@ -1,6 +1,6 @@
 """Command line: run one job over a folder of log tables.
 
-    python -m changeflow JOB TABLES_DIR [--out PATH] [--format parquet] [--show N]
+    python -m changeflow JOB TABLES_DIR [--out PATH] [--format parquet] [--show N] [--state PATH]
     python -m changeflow --list
 """
 
@@ -18,7 +18,7 @@ MODULES = (words, balances, preferences, profiles, enrichment, audit, streaming)
 
 # Helpers that share the (spark, tables_dir) shape but are not jobs.
 NOT_JOBS = {"all_logs", "records", "timed_records", "transactions", "timed_transactions", "users", "timed_users",
-            "purchases", "timed_purchases", "asof_enriched", "settled_enriched", "current_table", "read_stage"}
+            "purchases", "timed_purchases", "asof_enriched", "settled_enriched", "current_table", "received"}
 
 
 def jobs() -> dict:
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", help="output format, or 'kafka' to publish to the topic named by --out")
     parser.add_argument("--kafka-servers", help="kafka.bootstrap.servers for --format kafka")
     parser.add_argument("--show", type=int, default=0)
+    parser.add_argument("--state", help="folder that keeps a streaming job's progress; the same folder resumes it")
     parser.add_argument("--list", action="store_true")
     parser.add_argument("--master", default="local[*]")
     args = parser.parse_args(argv)
@@ -51,8 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in known or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables_dir")
+    if args.state and "root" not in known[args.job].__code__.co_varnames:
+        parser.error(f"{args.job} keeps no state")
     spark = build_session(args.master)
-    df = known[args.job](spark, args.tables_dir)
+    df = known[args.job](spark, args.tables_dir, **({"root": args.state} if args.state else {}))
     if args.out:
         options = {"kafka.bootstrap.servers": args.kafka_servers} if args.format == "kafka" else {}
         write_records(df, args.out, fmt=args.format, options=options)

@@ -29,6 +29,7 @@ from ..operators import upsert
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
 from ..session import fresh_dir
 from ..sources.logs import TXN_LOG
+from ..sources.sinks import publish
 from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
 
 ORDER = ["log_time", "partition", "offset"]
@@ -243,3 +244,12 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
         F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy).alias("__q"),
     )
     return q.select("name", "n", *[F.col("__q")[i].alias(c) for i, c in enumerate(["p50", "p90", "p99"])])
+
+
+def balance_changelog_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running balances published as keyed JSON records, then compacted to each account's last one."""
+    log = account_balance_changelog(spark, tables_dir)
+    log = _json_balance(log.withColumn("key", F.col("name")))
+    published = publish(log, fresh_dir(spark, "balance_changelog"), ["key", "count"], ["key", "count", "value"])
+    last = published.groupBy("key").agg(F.max_by("value", "count").alias("value"))
+    return publish(last, fresh_dir(spark, "balance_compact"), ["key"], ["key", "value"])

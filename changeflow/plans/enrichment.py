@@ -21,7 +21,9 @@ from ..functions.json import settle, string_field, with_object
 from ..functions.time import utc_day
 from ..operators.asof import asof_join
 from ..operators.changelog import latest_by_key
+from ..session import fresh_dir
 from ..sources.logs import PURCHASE_LOG
+from ..sources.sinks import publish
 from .profiles import timed_users, users
 from .records import records, timed_records
 
@@ -88,9 +90,28 @@ def enriched_purchases_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enriched_purchase_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The as-of left join as keyed JSON records; null value when a JSON value was malformed."""
-    e = asof_enriched(spark, tables_dir)
+    return _as_json(asof_enriched(spark, tables_dir))
+
+
+def _as_json(enriched: DataFrame) -> DataFrame:
     value = F.when(F.col("ok"), F.to_json(F.struct("title", "firstName", "lastName")))
-    return e.select("partition", "offset", "key", value.alias("value"))
+    return enriched.select("partition", "offset", "key", value.alias("value"))
+
+
+def enriched_purchase_inner_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Purchases that found a live profile, published as keyed JSON records to ``out`` or a new folder."""
+    records_ = _as_json(asof_enriched(spark, tables_dir).where(F.col("matched")))
+    order = ["key", "partition", "offset"]
+    return publish(records_, out or fresh_dir(spark, "enriched_inner"), order, ["partition", "offset", "key", "value"])
+
+
+def enrichment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long before each purchase its profile version arrived, in milliseconds; null without a live profile."""
+    profiles = timed_users(spark, tables_dir).withColumn("version_time", F.col("log_time"))
+    facts = timed_purchases(spark, tables_dir).select("key", "log_time", "partition", "offset")
+    joined = asof_join(facts, profiles.select("key", "log_time", "partition", "offset", "value", "version_time"), version_cols=["value", "version_time"])
+    lag = F.floor((F.unix_micros("log_time") - F.unix_micros("version.version_time")) / 1000).cast("bigint")
+    return joined.select("partition", "offset", "key", F.when(F.col("version.value").isNotNull(), lag).alias("lag_ms"))
 
 
 def unmatched_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:

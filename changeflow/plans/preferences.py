@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.codec import long_to_bytes8
 from ..functions.time import utc_day
 from ..operators.changelog import latest_by_key, live, regroup_deltas, with_previous_value
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
+from ..session import fresh_dir
 from ..sources.logs import PREF_LOG, read_table_log
-from ..sources.sinks import count_records
+from ..sources.sinks import count_records, publish
 from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
 
 
@@ -100,10 +102,25 @@ def preference_count_changelog(spark: SparkSession, tables_dir: str, width_ms: i
     A colour can hold a third of all users; the running sum of its deltas is
     chunked by slices of log time so it is computed by many tasks.
     """
+    return _running_counts(spark, tables_dir, width_ms).select("partition", "offset", F.col("step").cast("int"), "color", F.col("count").cast("bigint"))
+
+
+def _running_counts(spark: SparkSession, tables_dir: str, width_ms: int = TIME_CHUNK_MS) -> DataFrame:
     d = deltas_of(_timed_prefs(spark, tables_dir), keep=["partition", "offset", "log_time"])
     d = d.withColumn("__chunk", time_chunk("log_time", width_ms))
-    run = running(d, ["color"], ["log_time", "partition", "offset", "step"], "__chunk", [Agg("count", "sum", "delta")])
-    return run.select("partition", "offset", F.col("step").cast("int"), "color", F.col("count").cast("bigint"))
+    return running(d, ["color"], ["log_time", "partition", "offset", "step"], "__chunk", [Agg("count", "sum", "delta")])
+
+
+def preference_count_changelog_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every intermediate colour count published as a log record, retraction first.
+
+    Key the colour's UTF-8 bytes, value 8 bytes big-endian; written to
+    ``out``, or a new folder, each colour's records in order.
+    """
+    log = _running_counts(spark, tables_dir).withColumn("step", F.col("step").cast("int"))
+    log = log.withColumn("key", F.col("color").cast("binary")).withColumn("value", long_to_bytes8(F.col("count").cast("bigint")))
+    order = ["key", "log_time", "partition", "offset", "step"]
+    return publish(log, out or fresh_dir(spark, "preference_changelog"), order, ["partition", "offset", "step", "key", "value"])
 
 
 def preference_counts_as_of(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:

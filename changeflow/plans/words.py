@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.codec import long_to_bytes8
 from ..functions.sketch import distinct_estimate
 from ..functions.text import explode_tokens
 from ..functions.time import utc_day
@@ -17,7 +18,7 @@ from ..operators import upsert
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
 from ..session import fresh_dir
 from ..sources.logs import LINE_LOG
-from ..sources.sinks import count_records
+from ..sources.sinks import count_records, publish
 from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
 
 
@@ -122,3 +123,22 @@ def word_count_merge(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CU
     late_counts = count_tokens(explode_tokens(late, "value"))
     upsert.merge(spark, table_dir, late_counts, f"from {cut}", combine)
     return upsert.merge(spark, table_dir, late_counts, f"from {cut}", combine)
+
+
+def word_count_changelog_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every running count published as a log record: key the word's UTF-8 bytes, value 8 bytes big-endian.
+
+    The records are written to ``out``, or a new folder, each word's in order.
+    """
+    log = word_count_changelog(spark, tables_dir)
+    log = log.select("partition", "offset", "pos", "count", F.col("word").cast("binary").alias("key"), long_to_bytes8(F.col("count")).alias("value"))
+    out = out or fresh_dir(spark, "word_count_changelog")
+    return publish(log, out, ["key", "count"], ["partition", "offset", "pos", "key", "value"])
+
+
+def word_count_compact_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published running counts compacted to the last record per word, and published again."""
+    published = word_count_changelog_export(spark, tables_dir)
+    # Counts only grow, and eight big-endian bytes order like the counts.
+    last = published.groupBy("key").agg(F.max("value").alias("value"))
+    return publish(last, fresh_dir(spark, "word_count_compact"), ["key"], ["key", "value"])

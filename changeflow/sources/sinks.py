@@ -81,3 +81,14 @@ def fan_out(df: DataFrame, batch_id: int, writers) -> None:
             write(df, batch_id)
     finally:
         df.unpersist()
+
+
+def publish(df: DataFrame, target: str, order: list[str], columns: list[str]) -> DataFrame:
+    """Write records to a new folder in the given order and return what the folder holds.
+
+    ``order`` starts with the key and then says which of its records comes
+    first.  Rows are dealt by ranges of all of it, so a key with very many
+    records takes several files, in order.
+    """
+    df.orderBy(*order).select(*columns).write.parquet(target)
+    return df.sparkSession.read.parquet(target)

@@ -129,6 +129,15 @@ def account_balances_stream(
     return current.select("name", "balance", "count", F.timestamp_millis(millis_not_before_epoch(F.col("max_ms"))).alias("lastTime"))
 
 
+def transaction_rejects_stream(
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The records that the streaming balance job set aside, each appended once, with the reason."""
+    root = root or fresh_dir(spark, "balances_stream")
+    account_balances_stream(spark, tables_dir, root=root, max_files_per_trigger=max_files_per_trigger)
+    return spark.read.schema("partition int, offset long, value string, reason string").parquet(os.path.join(root, "rejects"))
+
+
 # --- jobs that depend on log order ---------------------------------------------
 
 def received(spark: SparkSession, tables_dir: str, names: list[str], root: str, max_files: int | None = None) -> str:
