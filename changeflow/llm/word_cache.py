@@ -12,7 +12,7 @@ from collections.abc import Callable
 import numpy as np
 
 #: Word ids kept by one worker.  Beyond it the table starts anew, which costs time but changes no result.
-CACHED_IDS = 4_000_000
+CACHED_IDS = 8_000_000
 
 
 class WordCache:
