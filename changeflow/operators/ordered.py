@@ -108,20 +108,22 @@ def running(
     *,
     inclusive: bool = True,
     reverse: bool = False,
+    totals_of: DataFrame | None = None,
 ) -> DataFrame:
     """Add running aggregates per ``keys`` in ``order``, split by ``chunk``.
 
     ``chunk`` must never decrease along ``order`` within a key, and ``keys``
     must not be null.  ``inclusive`` counts the current row; otherwise only
     the rows before it.  ``reverse`` scans from the end (rows after the
-    current one).
+    current one).  ``totals_of`` may give the same rows with fewer columns,
+    when ``df`` holds parsed values that the totals need not compute again.
     """
     keys = list(keys)
     part = keys + [chunk]
     order_cols = [F.col(o) for o in order]
     order_key = F.struct(*order_cols)
 
-    totals = df.groupBy(*part).agg(
+    totals = (df if totals_of is None else totals_of).groupBy(*part).agg(
         *[_total(a, a.col(), order_key, reverse).alias(f"__t_{a.name}") for a in aggs]
     )
     chunk_order = F.col(chunk).desc() if reverse else F.col(chunk).asc()
@@ -165,16 +167,27 @@ def time_chunk(ts: str, width_ms: int = TIME_CHUNK_MS) -> Column:
     return F.floor(F.unix_millis(F.col(ts)) / F.lit(width_ms)).cast("bigint")
 
 
-def with_log_time(df: DataFrame, *, bits: int = OFFSET_CHUNK_BITS, dedupe: bool = True) -> DataFrame:
+def with_log_time(
+    df: DataFrame, *, clock: DataFrame | None = None, bits: int = OFFSET_CHUNK_BITS, dedupe: bool = True
+) -> DataFrame:
     """Add ``log_time``: the greatest timestamp among a partition's records up to each offset.
 
     Producer clocks can step back; the log time never does, so it orders a
     partition's records consistently with their offsets.  With ``dedupe``,
     rows stored twice at one position are reduced to one in the same stage
-    (the scan is already partitioned by position chunk).
+    (the scan is already partitioned by position chunk).  ``clock`` may give
+    the positions and timestamps of the same rows straight from the log, so
+    that parsed columns of ``df`` are computed once.
     """
-    chunked = df.withColumn("__chunk", offset_chunk("offset", bits))
-    out = running(chunked, ["topic", "partition"], ["offset"], "__chunk", [Agg("log_time", "max", "timestamp")])
+    chunk = offset_chunk("offset", bits)
+    out = running(
+        df.withColumn("__chunk", chunk),
+        ["topic", "partition"],
+        ["offset"],
+        "__chunk",
+        [Agg("log_time", "max", "timestamp")],
+        totals_of=None if clock is None else clock.withColumn("__chunk", chunk),
+    )
     if dedupe:
         out = out.dropDuplicates(["topic", "partition", "__chunk", "offset"])
     return out.drop("__chunk")

@@ -26,11 +26,11 @@ from ..functions.time import (
     utc_day_of_millis,
 )
 from ..operators import upsert
-from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
+from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk, with_log_time
 from ..session import fresh_dir
-from ..sources.logs import TXN_LOG
+from ..sources.logs import TXN_LOG, read_table_log
 from ..sources.sinks import publish
-from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
+from .records import DEFAULT_CUT, cut_timestamp, kept, records
 
 ORDER = ["log_time", "partition", "offset"]
 
@@ -42,7 +42,11 @@ def parse_transactions(recs: DataFrame) -> DataFrame:
     values are skipped.  The JSON is parsed once per record and each field
     looked up once.
     """
-    staged = with_fields(with_object(recs.where(F.col("value").isNotNull()), "value"), "__obj", ["amount", "time"])
+    return _parsed(recs.where(F.col("value").isNotNull()))
+
+
+def _parsed(recs: DataFrame) -> DataFrame:
+    staged = with_fields(with_object(recs, "value"), "__obj", ["amount", "time"])
     staged = with_instant_micros(staged, "__f_time", "__f_time_t", "time_us")
     obj = F.col("__obj")
     typed = staged.select(
@@ -71,8 +75,20 @@ def transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_transactions(records(spark, tables_dir, TXN_LOG, ["timestamp", "value"]))
 
 
-def timed_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_transactions(timed_records(spark, tables_dir, TXN_LOG, ["timestamp", "value"]))
+def timed_transactions(spark: SparkSession, tables_dir: str, *, keep: bool = True) -> DataFrame:
+    """Valid transactions that name an account, with their log time: position, name, amount, time_ms.
+
+    The JSON is parsed first, so only these narrow columns are shuffled and
+    :func:`~.records.kept` (unless ``keep`` is false, for jobs that read them
+    once).  Records without a valid transaction still count for log time.
+    """
+    position = ["topic", "partition", "offset", "timestamp"]
+    raw = read_table_log(spark, tables_dir, TXN_LOG)
+    parsed = _parsed(raw.select(*position, F.col("value").cast("string").alias("value")))
+    typed = parsed.select(*position, "name", "amount", "time_us", "reason")
+    valid = _valid_named(with_log_time(typed, clock=raw.select(*position)))
+    valid = valid.select("partition", "offset", "log_time", "name", "amount", "time_ms")
+    return kept(valid) if keep else valid
 
 
 def _last_time(ms: Column) -> Column:
@@ -121,7 +137,7 @@ def _json_balance(df: DataFrame) -> DataFrame:
 
 def account_balance_changelog(spark: SparkSession, tables_dir: str, width_ms: int = TIME_CHUNK_MS) -> DataFrame:
     """Running balance after every transaction, per account in order of (log time, partition, offset)."""
-    valid = _valid_named(timed_transactions(spark, tables_dir)).withColumn("__chunk", time_chunk("log_time", width_ms))
+    valid = timed_transactions(spark, tables_dir).withColumn("__chunk", time_chunk("log_time", width_ms))
     run = running(
         valid,
         ["name"],
@@ -143,14 +159,14 @@ def balance_changelog_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def account_balances_as_of(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
     """Balances over the records that arrived (by log time) before ``cut``."""
-    valid = _valid_named(timed_transactions(spark, tables_dir))
+    valid = timed_transactions(spark, tables_dir, keep=False)
     return balances_of(valid.where(F.col("log_time") < cut_timestamp(cut)))
 
 
 def account_balance_merge(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, table_dir: str | None = None) -> DataFrame:
     """Upsert: balances before ``cut`` are stored, then later transactions merged in."""
     table_dir = table_dir or fresh_dir(spark, "balances")
-    valid = _valid_named(timed_transactions(spark, tables_dir))
+    valid = timed_transactions(spark, tables_dir)
     early = balances_of(valid.where(F.col("log_time") < cut_timestamp(cut)))
     late = balances_of(valid.where(F.col("log_time") >= cut_timestamp(cut)))
     upsert.create_table(spark, table_dir, early, batch=f"before {cut}")
@@ -166,7 +182,7 @@ def account_low_balance(spark: SparkSession, tables_dir: str, width_ms: int = TI
     :mod:`changeflow.operators.ordered`) followed by a partial-aggregated
     minimum of ``(balance, count)``.
     """
-    valid = _valid_named(timed_transactions(spark, tables_dir)).withColumn("__chunk", time_chunk("log_time", width_ms))
+    valid = timed_transactions(spark, tables_dir).withColumn("__chunk", time_chunk("log_time", width_ms))
     run = running(valid, ["name"], ORDER, "__chunk", [Agg("balance", "sum", "amount"), Agg("count", "count")])
     low = run.groupBy("name").agg(
         F.min(F.struct("balance", "count")).alias("__low"), F.max("count").alias("count")
@@ -197,7 +213,7 @@ def repeated_transaction_uuids(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_transactions(spark: SparkSession, tables_dir: str, width_ms: int = TIME_CHUNK_MS) -> DataFrame:
     """Transactions dated before the latest time among their account's earlier records."""
-    valid = _valid_named(timed_transactions(spark, tables_dir)).withColumn("__chunk", time_chunk("log_time", width_ms))
+    valid = timed_transactions(spark, tables_dir).withColumn("__chunk", time_chunk("log_time", width_ms))
     run = running(valid, ["name"], ORDER, "__chunk", [Agg("__prior", "max", "time_ms")], inclusive=False)
     late = run.where(F.col("time_ms") < F.col("__prior"))
     return late.select(
@@ -222,7 +238,7 @@ def account_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     Days are totalled first (partial aggregation), then accumulated per
     account over its days, a window of at most one row per day.
     """
-    valid = _valid_named(timed_transactions(spark, tables_dir)).withColumn("day", utc_day(F.col("log_time")))
+    valid = timed_transactions(spark, tables_dir, keep=False).withColumn("day", utc_day(F.col("log_time")))
     daily = valid.groupBy("name", "day").agg(
         F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n"), F.max("time_ms").alias("ms")
     )

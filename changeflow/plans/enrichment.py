@@ -21,8 +21,9 @@ from ..functions.json import settle, string_field, with_object
 from ..functions.time import utc_day
 from ..operators.asof import asof_join
 from ..operators.changelog import latest_by_key
+from ..operators.ordered import offset_chunk
 from ..session import fresh_dir
-from ..sources.logs import PURCHASE_LOG
+from ..sources.logs import PURCHASE_LOG, read_table_log
 from ..sources.sinks import publish
 from .profiles import timed_users, users
 from .records import records, timed_records
@@ -131,13 +132,21 @@ def enrichment_match_rate_daily(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def settled_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases joined to each key's final user record (a keyed join, one row per user)."""
+    """Purchases joined to each key's final user record.
+
+    The final records are first dealt to the offset ranges in which their
+    keys bought, and the join is on key and range, so the purchases of a user
+    who buys very often are spread over many tasks.
+    """
     p = records(spark, tables_dir, PURCHASE_LOG, ["key", "value"])
     p = p.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     final = latest_by_key(users(spark, tables_dir), "key", ["offset"], ["value"]).select(
         "key", F.col("value").alias("user_value")
     )
-    joined = p.join(final, on="key", how="left").withColumn("matched", F.col("user_value").isNotNull())
+    bought = read_table_log(spark, tables_dir, PURCHASE_LOG).where(F.col("key").isNotNull() & F.col("value").isNotNull())
+    ranges = bought.select(F.col("key").cast("string").alias("key"), offset_chunk().alias("__range")).distinct()
+    p = p.withColumn("__range", offset_chunk())
+    joined = p.join(ranges.join(final, on="key"), on=["key", "__range"], how="left").withColumn("matched", F.col("user_value").isNotNull())
     return enrich(joined)
 
 

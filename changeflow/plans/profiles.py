@@ -179,7 +179,7 @@ def approx_distinct_buyers(spark: SparkSession, tables_dir: str, lg_nom_entries:
     A theta sketch per day (2^16 nominal entries; exact below that, about
     0.4% relative standard error above), merged across tasks.
     """
-    p = timed_records(spark, tables_dir, PURCHASE_LOG, ["key", "value"])
+    p = timed_records(spark, tables_dir, PURCHASE_LOG, ["key", "value"], keep=False)
     p = p.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn("day", utc_day(F.col("log_time")))
     return p.groupBy("day").agg(
         F.count(F.lit(1)).alias("purchases"),

@@ -27,19 +27,27 @@ def records(spark: SparkSession, tables_dir: str, name: str, columns: list[str])
     return _decode(out, needed)
 
 
-def timed_records(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed to the shared folder.
+
+    For rows that a job reads in several branches (totals and detail of a
+    running aggregate, both sides of an as-of join): without the cut each
+    branch would rescan the log and repeat the log-time shuffle.
+    """
+    ensure_checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def timed_records(spark: SparkSession, tables_dir: str, name: str, columns: list[str], *, keep: bool = True) -> DataFrame:
     """Distinct records with ``log_time`` and ``columns``; key and value decoded to text.
 
-    The result is checkpointed to the shared checkpoint folder: jobs read it
-    in several branches (totals and detail of a running aggregate, both sides
-    of an as-of join), and without the cut each branch would rescan the log
-    and repeat the log-time shuffle.
+    They are :func:`kept` unless ``keep`` is false, for jobs that read them once.
     """
-    ensure_checkpoint_root(spark)
     raw = read_table_log(spark, tables_dir, name)
     needed = list(dict.fromkeys(["topic", "partition", "offset", "timestamp", *columns]))
     out = with_log_time(raw.select(*needed))
-    return _decode(out, list(dict.fromkeys(["partition", "offset", "log_time", *columns]))).checkpoint(eager=True)
+    out = _decode(out, list(dict.fromkeys(["partition", "offset", "log_time", *columns])))
+    return kept(out) if keep else out
 
 
 def _decode(df: DataFrame, columns: list[str]) -> DataFrame:

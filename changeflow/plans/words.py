@@ -79,7 +79,7 @@ def word_count_changelog(spark: SparkSession, tables_dir: str, width_ms: int = T
 
 def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per UTC day of log time: day, word, count."""
-    lines = timed_records(spark, tables_dir, LINE_LOG, ["value"])
+    lines = timed_records(spark, tables_dir, LINE_LOG, ["value"], keep=False)
     toks = explode_tokens(lines.withColumn("day", utc_day(F.col("log_time"))), "value", keep=["day"])
     return toks.groupBy("day", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 

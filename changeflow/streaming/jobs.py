@@ -37,6 +37,7 @@ from ..plans.words import count_tokens
 from ..session import fresh_dir
 from ..sources.logs import LINE_LOG, PREF_LOG, PURCHASE_LOG, TXN_LOG, USER_LOG, log_path, stream_table_log
 from ..sources.sinks import fan_out, write_batch
+from .deliveries import first_deliveries
 
 
 def _finish(query: StreamingQuery) -> None:
@@ -95,7 +96,7 @@ def word_count_stream(
     """Word counts kept current over the line log read as a stream; returns the final counts."""
     root = root or fresh_dir(spark, "word_count_stream")
     src = _source(spark, tables_dir, LINE_LOG, max_files_per_trigger)
-    recs = _decoded(src.select("partition", "offset", "value").dropDuplicates(["partition", "offset"]), ["partition", "offset", "value"])
+    recs = _decoded(first_deliveries(src.select("partition", "offset", "value")), ["partition", "offset", "value"])
     _finish(start_updates(count_tokens(explode_tokens(recs, "value")), root, "counts"))
     return current_table(spark, root, "counts", "word", ["count"])
 
@@ -111,13 +112,11 @@ def account_balances_stream(
     """
     root = root or fresh_dir(spark, "balances_stream")
     src = _source(spark, tables_dir, TXN_LOG, max_files_per_trigger)
-    recs = _decoded(src.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"]),
-                    ["partition", "offset", "timestamp", "value"])
+    recs = _decoded(first_deliveries(src.select("partition", "offset", "value")), ["partition", "offset", "value"])
     parsed = parse_transactions(recs)
     _finish(start_append(parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"), root, "rejects"))
     src2 = _source(spark, tables_dir, TXN_LOG, max_files_per_trigger)
-    recs2 = _decoded(src2.select("partition", "offset", "timestamp", "value").dropDuplicates(["partition", "offset"]),
-                     ["partition", "offset", "timestamp", "value"])
+    recs2 = _decoded(first_deliveries(src2.select("partition", "offset", "value")), ["partition", "offset", "value"])
     valid = parse_transactions(recs2).where(F.col("reason").isNull() & F.col("name").isNotNull())
     agg = valid.groupBy("name").agg(
         F.sum("amount").alias("balance"),

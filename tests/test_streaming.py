@@ -190,6 +190,20 @@ def test_streams_follow_the_batch_jobs_when_later_files_come_first(spark, scratc
     same(out, preferences.preference_count_changelog(spark, whole))
 
 
+def test_copies_delivered_many_batches_later_are_ignored(spark, scratch):
+    from changeflow.streaming.deliveries import RANGE_BITS
+
+    far = 3 << RANGE_BITS  # offsets in another range of the same partition
+    once = [record(offset, None, "a b a", seconds=i) for i, offset in enumerate([7, 8, 15, far + 7, far + 8])]
+    live, root = os.path.join(scratch, "live"), os.path.join(scratch, "state")
+    os.makedirs(live)
+    deliver(live, "line_log", once + once[::-1] + once[:2], 6, range(4))
+    jobs.word_count_stream(spark, live, root=root, max_files_per_trigger=1)
+    deliver(live, "line_log", once + once[::-1] + once[:2], 6, [4, 5])
+    out = jobs.word_count_stream(spark, live, root=root, max_files_per_trigger=1)
+    assert {r["word"]: r["count"] for r in out.collect()} == {"a": 10, "b": 5}
+
+
 def test_planning_a_job_starts_no_spark_job(spark, scratch):
     write_log(scratch, "line_log", lines_log())
     write_log(scratch, "txn_log", txn_log())
