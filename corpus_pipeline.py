@@ -27,13 +27,18 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of every group with a similarity of 0.8 or more over five-word shingles: that with the smallest id.
 
-    Rows that repeat the kept one's id and set of shingles are dropped as
-    well.  Documents without words are no duplicates and all stay.
+    Documents are told apart by id and text, so different ones that share an
+    id, or have none, are all kept; a document with an id goes before one
+    without.  Rows that repeat the kept one are dropped as well.  Documents
+    without words are no duplicates and all stay.
     """
-    groups = near_duplicates.near_duplicates(docs, width=5, percent=80)
-    kept = groups.where("kept and n_shingles > 0").select(F.col("doc_id").alias("_kept")).distinct()
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    groups = near_duplicates.near_duplicates(docs.select(name.alias("name"), "text"), "name", width=5, percent=80)
+    kept = groups.where("kept and n_shingles > 0").select(F.col("name.doc_id").alias("_id"), F.col("name.text_hash").alias("_hash")).distinct()
     blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(mixing.WORD)
-    one = docs.where(~blank).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id"])
+    worded = docs.where(~blank).withColumn("_text_hash", F.xxhash64("text"))
+    same = (F.col("_text_hash") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    one = worded.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
     return one.unionByName(docs.where(blank))
 
 

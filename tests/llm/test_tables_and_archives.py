@@ -58,6 +58,20 @@ def test_search_equals_brute_force(spark):
     assert top_k.top_k(table.where("false"), F.lit(True), 5).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark, scratch):
+    import corpus_pipeline
+
+    def text(start: int) -> str:
+        return " ".join(f"w{k}" for k in range(start, start + 60))
+
+    # Copies with and without an id, an id that two different texts share, different texts without one, and blank texts.
+    rows = [(3, text(0)), (2, text(0)), (2, text(0)), (None, text(0)), (4, text(100)), (4, text(200)), (None, text(300)), (None, text(400)), (None, text(400)), (5, None), (5, None), (6, " ")]
+    docs = spark.createDataFrame([(i, t, "en", None, None) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    want = [(2, text(0)), (4, text(100)), (4, text(200)), (None, text(300)), (None, text(400)), (5, None), (5, None), (6, " ")]
+    assert got.columns == docs.columns and sorted(((r.doc_id, r.text) for r in got.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_pipeline_runs_all_stages(spark, scratch):
     import corpus_pipeline
 
