@@ -73,6 +73,11 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
 
 
+def utc_week(ts: Column) -> Column:
+    """The Monday of a timestamp's UTC week."""
+    return F.trunc(utc_day(ts), "week")
+
+
 def utc_day_of_millis(millis: Column) -> Column:
     return F.date_from_unix_date(F.floor(millis / F.lit(86400000)).cast("int"))
 

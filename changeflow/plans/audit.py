@@ -59,12 +59,15 @@ def log_offset_gaps(spark: SparkSession, tables_dir: str, bits: int = OFFSET_CHU
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Positions held by more than one row, with the number of copies and whether they are equal."""
-    logs = all_logs(spark, tables_dir)
-    row = F.struct(*[F.col(c) for c in LOG_COLUMNS])
-    agg = logs.groupBy(*POSITION).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("__lo"), F.max(row).alias("__hi")
-    )
-    return agg.where(F.col("copies") > 1).select(
-        *POSITION, "copies", F.col("__lo").eqNullSafe(F.col("__hi")).alias("same")
+    """Positions held by more than one row, with the number of copies and whether they are equal.
+
+    Rows are compared by a 64-bit hash of all their columns, so no payload is
+    shuffled.
+    """
+    columns = [F.col(c) for c in LOG_COLUMNS]
+    # The hash passes over nulls; which columns are null is hashed as well.
+    row = F.xxhash64(*columns, *[c.isNull() for c in columns])
+    agg = all_logs(spark, tables_dir).select(*POSITION, row.alias("__row")).groupBy(*POSITION).agg(
+        F.count(F.lit(1)).alias("copies"), F.min("__row").alias("__lo"), F.max("__row").alias("__hi")
     )
+    return agg.where(F.col("copies") > 1).select(*POSITION, "copies", (F.col("__lo") == F.col("__hi")).alias("same"))

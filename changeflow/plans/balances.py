@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.json import integer_of, settle, string_field, string_of, with_fields, with_object
+from ..functions.json import integer_of, settle, strict_string_field, string_field, string_of, with_fields, with_object
 from ..functions.time import (
     floor_millis,
     with_instant_micros,
@@ -24,6 +24,7 @@ from ..functions.time import (
     millis_not_before_epoch,
     utc_day,
     utc_day_of_millis,
+    utc_week,
 )
 from ..operators import upsert
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk, with_log_time
@@ -35,23 +36,24 @@ from .records import DEFAULT_CUT, cut_timestamp, kept, records
 ORDER = ["log_time", "partition", "offset"]
 
 
-def parse_transactions(recs: DataFrame) -> DataFrame:
+def parse_transactions(recs: DataFrame, *, text_uuid: bool = False) -> DataFrame:
     """Typed transactions with ``reason``: null when valid, else the first failing check.
 
     Checks in order: ``not_object``, ``bad_amount``, ``bad_time``.  Null
     values are skipped.  The JSON is parsed once per record and each field
-    looked up once.
+    looked up once.  With ``text_uuid``, a uuid that is not a JSON string is
+    null.
     """
-    return _parsed(recs.where(F.col("value").isNotNull()))
+    return _parsed(recs.where(F.col("value").isNotNull()), strict_string_field if text_uuid else string_field)
 
 
-def _parsed(recs: DataFrame) -> DataFrame:
+def _parsed(recs: DataFrame, uuid_field=string_field) -> DataFrame:
     staged = with_fields(with_object(recs, "value"), "__obj", ["amount", "time"])
     staged = with_instant_micros(staged, "__f_time", "__f_time_t", "time_us")
     obj = F.col("__obj")
     typed = staged.select(
         *recs.columns,
-        string_field(obj, "uuid").alias("uuid"),
+        uuid_field(obj, "uuid").alias("uuid"),
         string_field(obj, "name").alias("name"),
         integer_of("__f_amount", "__f_amount_t").alias("amount"),
         "time_us",
@@ -252,6 +254,56 @@ def account_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def account_balance_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balances corrected for transactions that the producer sent more than once.
+
+    Valid records equal in account, amount, time and uuid text are one
+    transaction; all but one of them are ``repeats``, whose amounts add up to
+    ``overcounted``.  A record without a uuid text is never a repeat.
+    """
+    recs = records(spark, tables_dir, TXN_LOG, ["value"])
+    valid = _valid_named(parse_transactions(recs, text_uuid=True))
+    sent = valid.groupBy("name", "amount", "time_ms", "uuid").agg(F.count(F.lit(1)).alias("n"))
+    again = F.when(F.col("uuid").isNotNull(), F.col("n") - 1).otherwise(F.lit(0))
+    totals = sent.groupBy("name").agg(
+        F.sum(F.col("amount") * F.col("n")).alias("balance"),
+        F.sum(again).alias("repeats"),
+        F.sum(F.col("amount") * again).alias("overcounted"),
+    )
+    return totals.withColumn("corrected", F.col("balance") - F.col("overcounted"))
+
+
+def account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly statement per account: opening balance, credits, debits, closing balance and records.
+
+    Weeks start on Monday (UTC) by log time and run from the account's first
+    record to the last week of any account.  Weeks are totalled first, so the
+    window sees one row per account and week; each of these then also gives
+    the quiet weeks up to the account's next one.
+    """
+    valid = timed_transactions(spark, tables_dir, keep=False).withColumn("week", utc_week(F.col("log_time")))
+    weekly = kept(
+        valid.groupBy("name", "week").agg(
+            F.coalesce(F.sum(F.when(F.col("amount") > 0, F.col("amount"))), F.lit(0)).alias("credits"),
+            F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("amount"))), F.lit(0)).alias("debits"),
+            F.count(F.lit(1)).alias("count"),
+        )
+    )
+    last_week = weekly.agg(F.max("week")).scalar()
+    by_week = Window.partitionBy("name").orderBy("week")
+    until = F.coalesce(F.date_sub(F.lead("week").over(by_week), 7), last_week)
+    closing = F.sum(F.col("credits") + F.col("debits")).over(by_week)
+    busy = weekly.select("*", until.alias("until"), closing.alias("closing"))
+    weeks = busy.withColumn("at", F.explode(F.sequence("week", "until", F.expr("interval 7 days"))))
+
+    def this_week(c: str) -> Column:
+        return F.when(F.col("at") == F.col("week"), F.col(c)).otherwise(F.lit(0)).alias(c)
+
+    rows = weeks.select("name", F.col("at").alias("week"), this_week("credits"), this_week("debits"), "closing", this_week("count"))
+    opening = F.col("closing") - F.col("credits") - F.col("debits")
+    return rows.select("name", "week", opening.alias("opening"), "credits", "debits", "closing", "count")
+
+
 def approx_amount_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10000) -> DataFrame:
     """Approximate p50, p90 and p99 of amounts per account (rank error about n/accuracy)."""
     valid = _valid_named(transactions(spark, tables_dir))

@@ -14,7 +14,7 @@ value are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json import settle, string_field, with_object
@@ -131,23 +131,53 @@ def enrichment_match_rate_daily(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def settled_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases joined to each key's final user record.
+def final_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each buyer's final user record as ``user_value``, once per offset range in which they bought.
 
-    The final records are first dealt to the offset ranges in which their
-    keys bought, and the join is on key and range, so the purchases of a user
-    who buys very often are spread over many tasks.
+    Purchases meet it by ``key`` and ``__range``, so those of a user who buys
+    very often are spread over many tasks.
     """
-    p = records(spark, tables_dir, PURCHASE_LOG, ["key", "value"])
-    p = p.where(F.col("key").isNotNull() & F.col("value").isNotNull())
     final = latest_by_key(users(spark, tables_dir), "key", ["offset"], ["value"]).select(
         "key", F.col("value").alias("user_value")
     )
     bought = read_table_log(spark, tables_dir, PURCHASE_LOG).where(F.col("key").isNotNull() & F.col("value").isNotNull())
     ranges = bought.select(F.col("key").cast("string").alias("key"), offset_chunk().alias("__range")).distinct()
-    p = p.withColumn("__range", offset_chunk())
-    joined = p.join(ranges.join(final, on="key"), on=["key", "__range"], how="left").withColumn("matched", F.col("user_value").isNotNull())
-    return enrich(joined)
+    return ranges.join(final, on="key")
+
+
+def settled_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases joined to each key's final user record."""
+    p = records(spark, tables_dir, PURCHASE_LOG, ["key", "value"])
+    p = p.where(F.col("key").isNotNull() & F.col("value").isNotNull()).withColumn("__range", offset_chunk())
+    joined = p.join(final_profiles(spark, tables_dir), on=["key", "__range"], how="left")
+    return enrich(joined.withColumn("matched", F.col("user_value").isNotNull()))
+
+
+def enrichment_revisions(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Purchases whose published enrichment later profile changes made outdated, with the value to publish instead.
+
+    ``published`` follows from the profile current when the purchase arrived,
+    ``revised`` from the user's final record.  The revised values are written
+    as keyed records to ``out`` or a new folder.  Only purchases whose two
+    profile texts differ are parsed.
+    """
+    then = versions_asof(timed_purchases(spark, tables_dir), timed_users(spark, tables_dir))
+    then = then.select("partition", "offset", "key", "value", F.col("user_value").alias("old_value"), offset_chunk().alias("__range"))
+    both = then.join(final_profiles(spark, tables_dir), on=["key", "__range"], how="left")
+    both = both.where(~F.col("old_value").eqNullSafe(F.col("user_value")))
+    staged = with_object(with_object(with_object(both, "value", "__pobj"), "old_value", "__old"), "user_value", "__new")
+
+    def text(profile: str, obj: str) -> Column:
+        fields = [string_field(F.col("__pobj"), "title").alias("title")]
+        fields += [string_field(F.col(obj), name).alias(name) for name in ("firstName", "lastName")]
+        ok = F.col("__pobj").isNotNull() & (F.col(profile).isNull() | F.col(obj).isNotNull())
+        return F.when(ok, F.to_json(F.struct(*fields)))
+
+    values = settle(staged.select("partition", "offset", "key", text("old_value", "__old").alias("published"), text("user_value", "__new").alias("value")))
+    changed = values.where(~F.col("published").eqNullSafe(F.col("value")))
+    columns = ["partition", "offset", "key", "published", "value"]
+    written = publish(changed, out or fresh_dir(spark, "revisions"), ["key", "partition", "offset"], columns)
+    return written.withColumnRenamed("value", "revised")
 
 
 def enriched_purchases_settled_left(spark: SparkSession, tables_dir: str) -> DataFrame:

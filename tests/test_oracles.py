@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from changeflow.plans import audit, balances, enrichment, oracles, preferences, profiles, words
+from changeflow.plans import audit, balances, enrichment, erasure, oracles, preferences, profiles, words
 from changeflow.streaming import jobs as streams
 
 from .helpers import data_root, duck, rows
@@ -74,6 +74,10 @@ JOBS = {
     "preference_count_stream_every_update": streams.preference_count_stream_every_update,
     "enriched_purchases_stream": streams.enriched_purchases_stream,
     "enriched_purchase_export": enrichment.enriched_purchase_export,
+    "account_balance_reconciliation": balances.account_balance_reconciliation,
+    "account_statements": balances.account_statements,
+    "deleted_user_erasure": erasure.deleted_user_erasure,
+    "enrichment_revisions": enrichment.enrichment_revisions,
 }
 
 
