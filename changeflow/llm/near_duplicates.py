@@ -102,7 +102,9 @@ def set_key(members: np.ndarray) -> bytes:
 
 
 def _sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    return distinct_sets(*shingles(split_words(texts, lower=True), width))
+    """Each text's set of shingle hashes, worked out on one slice of the texts at a time."""
+    parts = slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text")
+    return [s for part in parts for s in distinct_sets(*shingles(split_words(part.column("text"), lower=True), width))]
 
 
 def _sketcher(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

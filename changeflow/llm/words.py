@@ -59,7 +59,7 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
         inverse = np.full(size, np.uint64(pow(int(_BASE), -1, 1 << 64)), np.uint64)
         base[0] = inverse[0] = 1
         powers, inverses = np.cumprod(base), np.cumprod(inverse)
-        if size > 8 * SLICE_BYTES:  # a rare huge text must not stay in memory
+        if size > 2 * SLICE_BYTES:  # tables for a rare huge text must not stay in memory
             return powers, inverses
         _powers, _inverse_powers = powers, inverses
     return _powers, _inverse_powers
