@@ -10,7 +10,7 @@ Low-Budget Password Strength Estimation" (USENIX Security 2016).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from math import log2
 from typing import NamedTuple
@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import ship_package
+from .common_words import COMMON_WORDS
+from .tables import ship_package, stored
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -35,16 +36,30 @@ CONTEXT_WORDS = ("pass", "pwd", "pin", "secret", "token", "key", "credential", "
 #: Guesses, as a power of two, from which a value counts as a secret: out of reach of online guessing.
 SECRET_BITS = 30.0
 
-#: Common parts of passwords, the commonest first.
-COMMON_WORDS = """
-password qwerty admin welcome login letmein monkey dragon master shadow sunshine princess football baseball iloveyou
-secret hello freedom whatever michael jordan superman batman trustno hunter ranger buster soccer hockey killer george
-charlie andrew michelle love pepper daniel access jessica thomas summer winter spring autumn flower cheese computer
-internet service server root user test guest default changeme example sample token pass word key the and you for not
-your none null true false temp demo public private
-""".split()
-RANKS = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+#: About so many words counted in documents are known, the most frequent ones.  Rarer words, and those of one text only, count as unknown.
+COUNTED_WORDS = 50_000
+
+#: Letters of a counted word, at most.
+LONGEST_WORD = 32
+
+#: A whole word in Java's syntax, with hyphens and apostrophes inside.  Letter runs in keys and codes are none.
+WHOLE_WORD = r"(?<![\p{L}\p{N}_+/=-])\p{L}++(?:[-'\u2019]\p{L}++)*+(?![\p{N}_+/=])"
+
+#: Marks that join words or end a sentence.
+JOINTS = frozenset("-'\u2019/.,;:!?)")
+
+
+class WordRanks:
+    """How early an attacker tries each word: the place in the better of the built-in list and ``counted``, commonest first."""
+
+    def __init__(self, counted: Iterable[str] = ()):
+        self.ranks = {w: i for i, w in enumerate(COMMON_WORDS, 1)}
+        for i, word in enumerate(counted, 1):
+            self.ranks[word] = min(i, self.ranks.get(word, i))
+        self.longest = max(map(len, self.ranks))
+
+
+BUILT_IN = WordRanks()
 
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
@@ -66,7 +81,7 @@ def _alphabet(c: str) -> int:
 
 
 @lru_cache(4096)
-def guess_bits(value: str) -> float:
+def guess_bits(value: str, words: WordRanks = BUILT_IN) -> float:
     """log2 of the guesses needed for the cheapest way to build ``value`` from known patterns.
 
     Every piece costs one bit besides its own, for the choice of its pattern.
@@ -85,17 +100,20 @@ def guess_bits(value: str) -> float:
             best[i] = min(best[i], best[i - repeat] + 1 + log2(_alphabet(c)) + log2(repeat))
         if walk > 2:
             best[i] = min(best[i], best[i - walk] + 1 + log2(sum(map(len, KEY_ROWS))) + log2(walk))
-        for k in range(max(0, i - LONGEST_WORD), i - 2):
-            rank = RANKS.get(low[k:i])
+        for k in range(max(0, i - words.longest), i - 2):
+            rank = words.ranks.get(low[k:i])
             if rank:
-                best[i] = min(best[i], best[k] + 1 + log2(rank + 1) + (value[k:i] != low[k:i]))
+                cost = best[k] + 1 + log2(rank + 1) + (value[k:i] != low[k:i])
+                best[i] = min(best[i], cost)
+                if i < n and value[i] in JOINTS:  # likelier after a word than elsewhere
+                    best[i + 1] = min(best[i + 1], cost + 2)
         for length in (4, 8, 10):
             if i >= length and value[i - length].isdigit() and DATE.fullmatch(value, i - length, i):
                 best[i] = min(best[i], best[i - length] + 1 + log2(200 if length == 4 else 200 * 365 * 2))
     return best[n]
 
 
-def find_secrets(text: str | None) -> list[Span]:
+def find_secrets(text: str | None, words: WordRanks = BUILT_IN) -> list[Span]:
     """All secrets of a text by position, then kind; none for a null text."""
     if not text:
         return []
@@ -106,29 +124,52 @@ def find_secrets(text: str | None) -> list[Span]:
         found += [Span("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [Span("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
     if any(w in low for w in CONTEXT_WORDS):
-        found += [Span("guess", m.start(1), m.end(1), m.start(1)) for m in CONTEXT.finditer(text) if guess_bits(m[1]) >= SECRET_BITS]
+        found += [Span("guess", m.start(1), m.end(1), m.start(1)) for m in CONTEXT.finditer(text) if guess_bits(m[1], words) >= SECRET_BITS]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def redact(text: str | None, mark: str = "[secret]") -> str | None:
+def redact(text: str | None, mark: str = "[secret]", words: WordRanks = BUILT_IN) -> str | None:
     """The text with the value of every secret replaced by ``mark``."""
     if text is None:
         return None
     out, at = [], 0
-    for _, _, end, start in sorted(find_secrets(text), key=lambda s: s.value_start):
+    for _, _, end, start in sorted(find_secrets(text, words), key=lambda s: s.value_start):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
     return "".join([*out, text[at:]])
 
 
-def secret_spans(text: Column) -> Column:
+def frequent_words(docs: DataFrame, *, text_col: str = "text") -> WordRanks:
+    """The built-in words and about COUNTED_WORDS words that most documents hold.
+
+    Values in credential contexts are not counted, nor are words that only one
+    text and its copies hold, or a leaked password would pass for a word.
+    """
+    prose = F.lower(F.regexp_replace(F.col(text_col), "(?i)" + CONTEXT.pattern, " "))
+    held = F.array_distinct(F.regexp_extract_all(prose, F.lit(WHOLE_WORD), F.lit(0)))
+    each = docs.select(F.xxhash64(text_col).alias("text_hash"), F.explode(held).alias("word")).where(F.length("word").between(3, LONGEST_WORD))
+    counts = each.groupBy("word").agg(F.count("*").alias("n"), F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
+    counts = stored(counts.where("a != b").select("word", "n"), "word-counts")
+    # Only words above the limit reach the driver; of those at the limit, a share chosen by hash fills what room is left.
+    room, least, share = COUNTED_WORDS, 0, 0
+    for n, words in sorted(map(tuple, counts.groupBy("n").agg(F.count("*")).collect()), reverse=True):
+        if words > room:
+            least, share = n, 1024 * room // words
+            break
+        room -= words
+    at_limit = (F.col("n") == least) & (F.pmod(F.xxhash64("word"), F.lit(1024)) < share)
+    top = counts.where((F.col("n") > least) | at_limit).collect()
+    return WordRanks(r["word"] for r in sorted(top, key=lambda r: (-r["n"], r["word"])))
+
+
+def secret_spans(text: Column, words: WordRanks = BUILT_IN) -> Column:
     """An array of the secrets in each text: kind, start, end, value_start; empty for null and empty texts."""
 
     @F.pandas_udf("array<struct<kind:string,start:int,end:int,value_start:int>>")
     def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[s._asdict() for s in find_secrets(t)] for t in texts], dtype=object)
+            yield pd.Series([[s._asdict() for s in find_secrets(t, words)] for t in texts], dtype=object)
 
     return spans(text)
 
@@ -136,16 +177,17 @@ def secret_spans(text: Column) -> Column:
 def scan(docs: DataFrame, *, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
     """Add every document's secrets; all other columns and rows stay, a column called ``spans_col`` is replaced."""
     ship_package(docs.sparkSession)
-    return docs.withColumn(spans_col, secret_spans(F.col(text_col)))
+    return docs.withColumn(spans_col, secret_spans(F.col(text_col), frequent_words(docs, text_col=text_col)))
 
 
 def redacted(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     """The documents with the values of secrets replaced; null texts stay null, and every row stays."""
     ship_package(docs.sparkSession)
+    words = frequent_words(docs, text_col=text_col)
 
     @F.pandas_udf("string")
     def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([redact(t) for t in texts], dtype=object)
+            yield pd.Series([redact(t, words=words) for t in texts], dtype=object)
 
     return docs.withColumn(text_col, clean(F.col(text_col)))
