@@ -29,8 +29,9 @@ ASSIGN_WORDS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-#: A word that announces a credential, a mark or "is" between them, and the value.
-CONTEXT = re.compile(r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|credentials?|login|bearer)\b["']?(?:\x20*(?:[:=]|=>)\x20*|\x20+is\x20+)["']?([^\s"'<>]{6,})""", re.IGNORECASE | re.ASCII)
+#: A word that announces a credential, a mark or "is" between them, and the value.  The word may end a longer name,
+#: as in DB_PASSWORD, db-password and dbPassword.
+CONTEXT = re.compile(r"""(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])))(?:pass(?:word|wd|phrase|code)?|pwd|pin|secret|token|(?:api|access|private|secret)[_-]?key|credentials?|login|bearer)\b["']?(?:\x20*(?:[:=]|=>)\x20*|\x20+is\x20+)["']?([^\s"'<>]{6,})""", re.IGNORECASE | re.ASCII)
 CONTEXT_WORDS = ("pass", "pwd", "pin", "secret", "token", "key", "credential", "login", "bearer")
 
 #: Guesses, as a power of two, from which a value counts as a secret: out of reach of online guessing.
