@@ -26,6 +26,9 @@ from pyspark.sql import functions as F
 
 GRAM = 5
 
+#: Bytes of a passage that are counted, and enter a dictionary, as one.
+PIECE = 64
+
 #: Longer labelled texts, in characters, are not used for fitting.  They are scored like all others.
 SAMPLE_TEXT = 200_000
 
@@ -101,7 +104,9 @@ def _passages(texts: list[bytes], own: tuple, other: tuple, others: int, size: i
         here = _share(grams, own)
         marked = (here >= least) & (here >= times * (_share(grams, other) + floor))
         edges = np.flatnonzero(np.diff(np.concatenate([[0], marked.view(np.int8), [0]])))
-        found.update({text[a : min(b + GRAM - 1, a + 64)] for a, b in edges.reshape(-1, 2)})
+        # Long passages go in by pieces that share GRAM - 1 bytes, so that every gram is whole in one of them.
+        ranges = [(a, b + GRAM - 1) for a, b in edges.reshape(-1, 2).tolist()]
+        found.update({text[k : min(k + PIECE, b)] for a, b in ranges for k in range(a, b - GRAM + 1, PIECE - GRAM + 1)})
     kept, total = [], 0
     for passage, n in sorted(found.items(), key=lambda x: (-x[1], x[0])):
         if total + len(passage) > size or n < 2:
