@@ -25,6 +25,9 @@ BLOCK = 64
 #: A document is taken this many times at most.
 MOST_COPIES = 3
 
+#: Parts in which rows that share id, source and size are numbered.
+BUCKETS = 1024
+
 _UNIT = "struct<id:{id},source:string,size:bigint,key:bigint,p:double>"
 
 
@@ -139,18 +142,46 @@ def taken(copies: DataFrame) -> DataFrame:
     return each.select("id", "source", "size", "source_size", "target", (F.col("size") * times).alias("taken"))
 
 
+def _with_spare_copies(joined: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows whose group's copies do not divide evenly, with ``_times``: the first ones by a hash of their contents get one more.
+
+    Equal rows are counted instead of numbered, as it does not matter which of
+    them is taken.  The others are numbered within buckets of their hashes,
+    after the rows of the buckets before, so no window holds a whole group.
+    """
+    group = ["_of_id", "_of_source", "_of_size"]
+    contents = F.sha2(F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}), 256)
+    same = joined.withColumn("_hash", contents).groupBy(*group, "_of_rows", "_of_copies", "_hash").agg(F.first(F.struct(*columns)).alias("_row"), F.count("*").alias("_equal"))
+    same = stored(same.withColumn("_bucket", F.pmod(F.xxhash64("_hash"), F.lit(BUCKETS))), "spare-copies")
+    earlier = Window.partitionBy(*group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = same.groupBy(*group, "_bucket").agg(F.sum("_equal").alias("_n")).withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    buckets = buckets.select(*[F.col(c).alias(f"{c}_") for c in [*group, "_bucket"]], "_before")
+    match = F.col("_bucket") == F.col("_bucket_")
+    for c in group:
+        match = match & F.col(c).eqNullSafe(F.col(f"{c}_"))
+    inside = Window.partitionBy(*group, "_bucket").orderBy("_hash").rowsBetween(Window.unboundedPreceding, -1)
+    placed = same.withColumn("_inside", F.coalesce(F.sum("_equal").over(inside), F.lit(0))).join(buckets, match)
+    left = F.col("_of_copies") % F.col("_of_rows") - F.col("_before") - F.col("_inside")
+    times = F.floor(F.col("_of_copies") / F.col("_of_rows")) * F.col("_equal") + F.greatest(F.lit(0), F.least("_equal", left))
+    return placed.select(*[F.col("_row")[c].alias(c) for c in columns], times.alias("_times"))
+
+
 def mixed(docs: DataFrame, weights: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as it is taken, with its own columns and no others.
 
     Rows that share id, source and size share their copies; when these do not
-    divide evenly, a row gets one more with the matching probability.
+    divide evenly, the first rows by a hash of their contents get one more.
+    The same rows and seed give the same mix.
     """
     copies = document_copies(docs, weights, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed)
     names = {c: f"_of_{c}" for c in ("id", "source", "size", "rows", "copies")}
-    copies = copies.select(*[F.col(c).alias(n) for c, n in names.items()])
+    copies = stored(copies.select(*[F.col(c).alias(n) for c, n in names.items()]), "copies")
     size = F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long")
     match = F.col(id_col).eqNullSafe(F.col("_of_id")) & F.col(source_col).cast("string").eqNullSafe(F.col("_of_source")) & (size == F.col("_of_size"))
-    left_over = (F.col("_of_copies") % F.col("_of_rows")) / F.col("_of_rows")
-    times = F.floor(F.col("_of_copies") / F.col("_of_rows")).cast("int") + (F.rand(seed) < left_over).cast("int")
-    joined = docs.join(copies, match).withColumn("_times", times)
-    return joined.where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])
+    even = F.col("_of_copies") % F.col("_of_rows") == 0
+    times = F.floor(F.col("_of_copies") / F.col("_of_rows")).alias("_times")
+    rows = docs.join(copies.where(even & (F.col("_of_copies") > 0)), match).select(*[docs[c] for c in docs.columns], times)
+    uneven = copies.where(~even)
+    if not uneven.isEmpty():
+        rows = rows.unionByName(_with_spare_copies(docs.join(uneven, match), docs.columns))
+    return rows.where("_times > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_times")))).select(*docs.columns)
