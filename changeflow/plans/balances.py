@@ -124,10 +124,11 @@ def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balances_of(_valid_named(transactions(spark, tables_dir)))
 
 
-def balance_json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Balances as keyed JSON records: key the name, value ``{balance, count, lastTime}``."""
+def balance_json_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Balances published as keyed JSON records: key the name, value ``{balance, count, lastTime}``."""
     bal = account_balances(spark, tables_dir)
-    return _json_balance(bal.withColumn("key", F.col("name"))).select("key", "value")
+    log = _json_balance(bal.withColumn("key", F.col("name")))
+    return publish(log, out or fresh_dir(spark, "balances_json"), ["key"], ["key", "value"])
 
 
 def _json_balance(df: DataFrame) -> DataFrame:
@@ -153,10 +154,11 @@ def account_balance_changelog(spark: SparkSession, tables_dir: str, width_ms: in
     )
 
 
-def balance_changelog_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The running balances as keyed JSON records, one per transaction."""
+def balance_changelog_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The running balances published as keyed JSON records, one per transaction, each account's in order."""
     log = account_balance_changelog(spark, tables_dir)
-    return _json_balance(log.withColumn("key", F.col("name"))).select("partition", "offset", "key", "value")
+    log = _json_balance(log.withColumn("key", F.col("name")))
+    return publish(log, out or fresh_dir(spark, "balance_records"), ["key", "count"], ["partition", "offset", "key", "value"])
 
 
 def account_balances_as_of(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:

@@ -89,9 +89,10 @@ def enriched_purchases_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof_enriched(spark, tables_dir).where(F.col("matched")).select(*OUTPUT)
 
 
-def enriched_purchase_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The as-of left join as keyed JSON records; null value when a JSON value was malformed."""
-    return _as_json(asof_enriched(spark, tables_dir))
+def enriched_purchase_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The as-of left join published as keyed JSON records; null value when a JSON value was malformed."""
+    order = ["key", "partition", "offset"]
+    return publish(_as_json(asof_enriched(spark, tables_dir)), out or fresh_dir(spark, "enriched"), order, ["partition", "offset", "key", "value"])
 
 
 def _as_json(enriched: DataFrame) -> DataFrame:

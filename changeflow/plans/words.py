@@ -41,9 +41,10 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_tokens(explode_tokens(lines, "value"))
 
 
-def word_count_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final word counts as log records: key the word's UTF-8 bytes, value 8 bytes big-endian."""
-    return count_records(word_count(spark, tables_dir), "word", "count")
+def word_count_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Final word counts published as log records: key the word's UTF-8 bytes, value 8 bytes big-endian."""
+    log = count_records(word_count(spark, tables_dir), "word", "count")
+    return publish(log, out or fresh_dir(spark, "word_counts"), ["key"], ["key", "value"])
 
 
 def top_words(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:

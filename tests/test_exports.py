@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from changeflow.functions.codec import bytes8_to_long
 from changeflow.plans import balances, enrichment, preferences, words
 from changeflow.streaming import jobs
@@ -27,6 +29,14 @@ def test_running_colour_counts(spark):
     assert rows(plain.collect()) == rows(preferences.preference_count_changelog(spark, tables).collect())
 
 
+@pytest.mark.parametrize("job", [words.word_count_export, balances.balance_json_export, balances.balance_changelog_export, enrichment.enriched_purchase_export])
+def test_exports_write_what_they_return(spark, scratch, job):
+    out = os.path.join(scratch, "out")
+    returned = job(spark, os.path.join(data_root(), "sf0.001"), out=out)
+    written = spark.read.parquet(out)
+    assert written.columns == returned.columns and written.count() > 0 and rows(written.collect()) == rows(returned.collect())
+
+
 def test_last_balances(spark):
     tables = os.path.join(data_root(), "sf0.001")
     got, want = ({r.key: json.loads(r.value) for r in f(spark, tables).collect()} for f in (balances.balance_changelog_compact, balances.balance_json_export))
