@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_dir
-from . import host_quality, mixing, near_duplicates, pieces, quality_classifier, secret_scan, token_files, top_k, toxicity, warc
+from . import bpe, fill_in_middle, hard_negatives, host_quality, mixing, near_duplicates, pieces, quality_classifier, secret_scan, token_files, top_k, toxicity, warc
 from .tables import read_table
 
 
@@ -83,12 +83,16 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(F.col("id").alias("doc_id"), "size", "source_size", "target", "taken")
 
 
-def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The five vectors with the largest inner product for every fiftieth vector, over components in 256ths."""
-    table = read_table(spark, tables_dir, "embeddings")
+def _whole_vectors(table: DataFrame) -> DataFrame:
+    """The table with ``vector``: components in whole 256ths.  Vectors with a null or non-finite component are left out."""
     whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    vectors = table.where(finite).select("vec_id", whole.alias("vector"))
+    return table.where(finite).withColumn("vector", whole)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, over components in 256ths."""
+    vectors = _whole_vectors(read_table(spark, tables_dir, "embeddings")).select("vec_id", "vector")
     return top_k.top_k(vectors, F.col("vec_id") % 50 == 0, 5)
 
 
@@ -100,3 +104,32 @@ def piece_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None =
     """
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"), model)
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth vector.
+
+    Every seventh vector gets the next label first, so that some labels disagree with their vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _whole_vectors(read_table(spark, tables_dir, "embeddings")).select("vec_id", "vector", label.alias("label"))
+    return hard_negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+
+
+def word_pair_ids(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document encoded and decoded by byte pair encoding, as digests.
+
+    The model is ``word_bpe_49k.json`` in ``tokenizer_dir``, or in the folder
+    that the environment variable TOKENIZER_DIR names.
+    """
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    rows = bpe.encode_documents(read_table(spark, tables_dir, "documents"), model)
+    return rows.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def infilling_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text rebuilt from it."""
+    rows = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    digests = [F.sha2(text.cast("binary"), 256).alias(f"{name}_sha256") for name, text in (("output", F.col("output")), ("restored", back))]
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
