@@ -93,7 +93,15 @@ def timed_transactions(spark: SparkSession, tables_dir: str, *, keep: bool = Tru
     return kept(valid) if keep else valid
 
 
-def _last_time(ms: Column) -> Column:
+def with_transaction(log: DataFrame, position: list[str]) -> DataFrame:
+    """Log records as ``position``, ``name``, ``amount`` and ``time_ms``, null unless a valid transaction names an account."""
+    parsed = _parsed(log.select(*position, F.col("value").cast("string").alias("value")))
+    valid = F.col("reason").isNull() & F.col("name").isNotNull()
+    values = {"name": F.col("name"), "amount": F.col("amount"), "time_ms": floor_millis(F.col("time_us"))}
+    return parsed.select(*position, *[F.when(valid, c).alias(name) for name, c in values.items()])
+
+
+def last_time(ms: Column) -> Column:
     return F.timestamp_millis(millis_not_before_epoch(ms))
 
 
@@ -102,7 +110,7 @@ def balances_of(valid: DataFrame) -> DataFrame:
     agg = valid.groupBy("name").agg(
         F.sum("amount").alias("balance"), F.count(F.lit(1)).alias("count"), F.max("time_ms").alias("__ms")
     )
-    return agg.select("name", "balance", "count", _last_time(F.col("__ms")).alias("lastTime"))
+    return agg.select("name", "balance", "count", last_time(F.col("__ms")).alias("lastTime"))
 
 
 def transaction_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +158,7 @@ def account_balance_changelog(spark: SparkSession, tables_dir: str, width_ms: in
     )
     return run.select(
         "partition", "offset", "name", "balance", F.col("count").cast("bigint").alias("count"),
-        _last_time(F.col("__ms")).alias("lastTime"),
+        last_time(F.col("__ms")).alias("lastTime"),
     )
 
 
@@ -252,7 +260,7 @@ def account_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
         "day",
         F.sum("amount").over(w).alias("balance"),
         F.sum("n").over(w).cast("bigint").alias("count"),
-        _last_time(F.max("ms").over(w)).alias("lastTime"),
+        last_time(F.max("ms").over(w)).alias("lastTime"),
     )
 
 

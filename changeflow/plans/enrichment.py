@@ -36,13 +36,14 @@ def timed_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.where(F.col("key").isNotNull() & F.col("value").isNotNull())
 
 
-def versions_asof(purchases: DataFrame, user_records: DataFrame) -> DataFrame:
+def versions_asof(purchases: DataFrame, user_records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Purchases with ``user_value`` current at arrival, ``seen`` (a version exists)
-    and ``matched`` (it is not a delete)."""
+    and ``matched`` (it is not a delete), and their columns named in ``keep``."""
     versions = user_records.select("key", "log_time", "partition", "offset", F.col("value").alias("user_value"))
-    facts = purchases.select("key", "log_time", "partition", "offset", "value")
+    facts = purchases.select("key", "log_time", "partition", "offset", "value", *keep)
     joined = asof_join(facts, versions, version_cols=["user_value"])
     return joined.select(
+        *keep,
         "partition",
         "offset",
         "key",
@@ -54,15 +55,16 @@ def versions_asof(purchases: DataFrame, user_records: DataFrame) -> DataFrame:
     )
 
 
-def enrich(m: DataFrame) -> DataFrame:
+def enrich(m: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """From ``value`` (purchase JSON), ``user_value`` and ``matched`` to the output columns
-    (plus ``matched``).  An unmatched purchase parses only its own JSON."""
+    (plus ``matched`` and ``keep``).  An unmatched purchase parses only its own JSON."""
     staged = with_object(with_object(m, "value", "__pobj"), "user_value", "__uobj")
     p_ok = F.col("__pobj").isNotNull()
     u_ok = ~F.col("matched") | F.col("__uobj").isNotNull()
     staged = staged.withColumn("ok", p_ok & u_ok)
     ok, matched = F.col("ok"), F.col("matched")
     return settle(staged.select(
+        *keep,
         "partition",
         "offset",
         "key",

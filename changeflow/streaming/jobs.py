@@ -1,208 +1,325 @@
 """The jobs as Structured Streaming queries.
 
-Every query reads its log(s) as a stream with the fixed schema, keeps its
-progress in the checkpoint under ``root`` and writes through a sink that makes
-replays harmless.  There are two kinds:
-
-* Word counts and balances do not depend on the order of records.  They are
-  streaming aggregates in ``update`` mode; ``foreachBatch`` overwrites one
-  folder per batch id, and the current table is each key's row from the latest
-  batch (:func:`current_table`).
+Every query reads its log or logs as a stream with the fixed schema, keeps its
+progress in a checkpoint under ``root`` and commits each batch's results there
+at once (:mod:`.commits`).  There are two kinds:
+
+* Word counts and balances do not depend on the order of records.  A batch is
+  counted by itself and added to the totals so far (:mod:`.totals`).
 * Running values, colour counts and enriched purchases depend on the order of
   the log, and records may arrive in another: files are read out of turn, and
-  log partitions run ahead of each other.  Their records are first appended to
-  a stored log under ``root``, exactly once, and the result is derived from
-  that log in log order by the same plan as the batch job.  A record that comes
-  late therefore takes its proper place, whatever batch or run brought it.
-
-The functions run the queries with ``availableNow`` and return the result
-table as a batch DataFrame.  Running again with the same ``root`` resumes from
-the checkpoints without losing or repeating records.
+  log partitions run ahead of each other.  Their results are kept by slices of
+  log time; a late record takes its proper place, and only the slices from
+  there on are computed again (:mod:`.slices`).
+
+All functions take the same options:
+
+``root``
+    The folder that holds progress and results.  Running again with the same
+    folder resumes without losing or repeating records.
+``source``
+    Gives the stream of a log by its name, for instance a live topic through
+    ``read_log(spark, "", stream=True, fmt="kafka", options=...)``.  By default
+    it is the log stored in ``tables_dir``, whose folder may still be empty.
+``every``
+    A time such as "10 seconds".  The query then keeps running and picks up new
+    records that often, until it is stopped or the process is interrupted.
+    Without it, the query ends when it has read all records at hand.
+
+The result as of then is returned as a batch DataFrame.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.text import explode_tokens
-from ..functions.time import floor_millis, millis_not_before_epoch
-from ..operators.changelog import latest_by_key
-from ..plans import balances, enrichment, preferences, words
-from ..plans.balances import parse_transactions
+from ..functions.time import floor_millis
+from ..operators.changelog import regroup_deltas, with_previous_value
+from ..operators.ordered import Agg
+from ..plans import enrichment
+from ..plans.balances import last_time, parse_transactions, with_transaction
 from ..plans.words import count_tokens
 from ..session import fresh_dir
-from ..sources.logs import LINE_LOG, PREF_LOG, PURCHASE_LOG, TXN_LOG, USER_LOG, log_path, stream_table_log
-from ..sources.sinks import fan_out, write_batch
+from ..sources.logs import LINE_LOG, PREF_LOG, PURCHASE_LOG, TXN_LOG, USER_LOG, stream_table_log
+from . import slices, totals
+from .commits import Commits
 from .deliveries import first_deliveries
+from .slices import POSITION, SlicedJob, State, before_all, going_on
 
+Source = Callable[[str], DataFrame]
 
-def _finish(query: StreamingQuery) -> None:
-    query.awaitTermination()
+ORDER = ["log_time", "partition", "offset"]
 
 
-def _updates_sink(path: str):
-    def sink(df: DataFrame, batch_id: int) -> None:
-        write_batch(df, path, batch_id)
+def run(stream: DataFrame, root: str, apply: Callable[[DataFrame, int], object], every: str | None) -> None:
+    """Give every batch of ``stream`` to ``apply``, up to the records at hand or until stopped."""
+    writer = stream.writeStream.foreachBatch(lambda batch, number: apply(batch, number) and None)
+    writer = writer.option("checkpointLocation", os.path.join(root, "checkpoint"))
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    try:
+        query.awaitTermination()
+    except KeyboardInterrupt:
+        query.stop()
 
-    return sink
 
+def _stored_logs(spark: SparkSession, tables_dir: str, max_files: int | None) -> Source:
+    return lambda name: stream_table_log(spark, tables_dir, name, max_files_per_trigger=max_files)
 
-def start_updates(df: DataFrame, root: str, name: str, available_now: bool = True) -> StreamingQuery:
-    """Run an aggregate in update mode into one folder per batch id under ``root/name``."""
-    writer = (
-        df.writeStream.outputMode("update")
-        .foreachBatch(_updates_sink(os.path.join(root, name)))
-        .option("checkpointLocation", os.path.join(root, f"{name}.checkpoint"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
 
+# --- totals that do not depend on log order -------------------------------------
 
-def start_append(df: DataFrame, root: str, name: str, available_now: bool = True) -> StreamingQuery:
-    """Append rows to the parquet folder ``root/name`` (exactly-once file sink)."""
-    writer = (
-        df.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", os.path.join(root, name))
-        .option("checkpointLocation", os.path.join(root, f"{name}.checkpoint"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+def _added_counts(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def current_table(spark: SparkSession, root: str, name: str, key: str, columns: list[str]) -> DataFrame:
-    """Each key's row from the latest batch written by :func:`start_updates`."""
-    updates = spark.read.parquet(os.path.join(root, name))
-    return latest_by_key(updates, key, ["batch_id"], columns)
+def word_count_stream(
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
+    source: Source | None = None, every: str | None = None,
+) -> DataFrame:
+    """Word counts kept current over the line log read as a stream; returns the final counts."""
+    root = root or fresh_dir(spark, "word_count_stream")
+    store = Commits(spark, os.path.join(root, "counts"))
+    lines = (source or _stored_logs(spark, tables_dir, max_files_per_trigger))(LINE_LOG)
 
+    def apply(batch: DataFrame, number: int) -> None:
+        counts = count_tokens(explode_tokens(batch.withColumn("value", F.col("value").cast("string")), "value"))
+        totals.add(store, number, {"counts": counts}, {"counts": _added_counts})
 
-def _source(spark: SparkSession, folder: str, name: str, max_files: int | None) -> DataFrame:
-    return stream_table_log(spark, folder, name, max_files_per_trigger=max_files)
+    run(first_deliveries(lines.select("partition", "offset", "value")), root, apply, every)
+    return totals.current(store, "counts", "word string, count long", _added_counts)
 
 
-def _decoded(df: DataFrame, cols: list[str]) -> DataFrame:
-    return df.select(*[F.col(c).cast("string").alias(c) if c in ("key", "value") else F.col(c) for c in cols])
+def _added_balances(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("name").agg(F.sum("balance").alias("balance"), F.sum("count").alias("count"), F.max("last_ms").alias("last_ms"))
 
 
-# --- aggregates that do not depend on log order ---------------------------------
+def _follow_balances(
+    spark: SparkSession, tables_dir: str, root: str | None, max_files: int | None, source: Source | None, every: str | None
+) -> Commits:
+    """Add valid transactions to the balances, and append the others to the rejects, from one parse of each record."""
+    root = root or fresh_dir(spark, "balances_stream")
+    store = Commits(spark, os.path.join(root, "balances"))
+    log = (source or _stored_logs(spark, tables_dir, max_files))(TXN_LOG)
 
-def word_count_stream(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Word counts kept current over the line log read as a stream; returns the final counts."""
-    root = root or fresh_dir(spark, "word_count_stream")
-    src = _source(spark, tables_dir, LINE_LOG, max_files_per_trigger)
-    recs = _decoded(first_deliveries(src.select("partition", "offset", "value")), ["partition", "offset", "value"])
-    _finish(start_updates(count_tokens(explode_tokens(recs, "value")), root, "counts"))
-    return current_table(spark, root, "counts", "word", ["count"])
+    def apply(batch: DataFrame, number: int) -> None:
+        recs = parse_transactions(batch.withColumn("value", F.col("value").cast("string")))
+        text = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+        places = store.write("parsed", recs.select("partition", "offset", text, "reason", "name", "amount", floor_millis(F.col("time_us")).alias("ms")))
+        parsed = store.read("parsed", "partition int, offset long, value string, reason string, name string, amount long, ms long", places)
+        added = parsed.where("reason is null and name is not null").groupBy("name").agg(
+            F.sum("amount").alias("balance"), F.count(F.lit(1)).alias("count"), F.max("ms").alias("last_ms")
+        )
+        rejects = parsed.where("reason is not null").select("partition", "offset", "value", "reason")
+        totals.add(store, number, {"balances": added, "rejects": rejects}, {"balances": _added_balances})
+
+    run(first_deliveries(log.select("partition", "offset", "value")), root, apply, every)
+    return store
 
 
 def account_balances_stream(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
+    source: Source | None = None, every: str | None = None,
 ) -> DataFrame:
-    """Balances kept current over the transaction log read as a stream.
-
-    Invalid records are appended to ``root/rejects``; balances live in the
-    aggregation state and each batch's changed balances overwrite that
-    batch's folder, so a replayed batch writes the same rows again.
-    """
-    root = root or fresh_dir(spark, "balances_stream")
-    src = _source(spark, tables_dir, TXN_LOG, max_files_per_trigger)
-    recs = _decoded(first_deliveries(src.select("partition", "offset", "value")), ["partition", "offset", "value"])
-    parsed = parse_transactions(recs)
-    _finish(start_append(parsed.where(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason"), root, "rejects"))
-    src2 = _source(spark, tables_dir, TXN_LOG, max_files_per_trigger)
-    recs2 = _decoded(first_deliveries(src2.select("partition", "offset", "value")), ["partition", "offset", "value"])
-    valid = parse_transactions(recs2).where(F.col("reason").isNull() & F.col("name").isNotNull())
-    agg = valid.groupBy("name").agg(
-        F.sum("amount").alias("balance"),
-        F.count(F.lit(1)).alias("count"),
-        F.max(floor_millis(F.col("time_us"))).alias("max_ms"),
-    )
-    _finish(start_updates(agg, root, "balances"))
-    current = current_table(spark, root, "balances", "name", ["balance", "count", "max_ms"])
-    return current.select("name", "balance", "count", F.timestamp_millis(millis_not_before_epoch(F.col("max_ms"))).alias("lastTime"))
+    """Balances kept current over the transaction log read as a stream; invalid records go to the rejects."""
+    store = _follow_balances(spark, tables_dir, root, max_files_per_trigger, source, every)
+    rows = totals.current(store, "balances", "name string, balance long, count long, last_ms long", _added_balances)
+    return rows.select("name", "balance", "count", last_time(F.col("last_ms")).alias("lastTime"))
 
 
 def transaction_rejects_stream(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
+    source: Source | None = None, every: str | None = None,
 ) -> DataFrame:
     """The records that the streaming balance job set aside, each appended once, with the reason."""
-    root = root or fresh_dir(spark, "balances_stream")
-    account_balances_stream(spark, tables_dir, root=root, max_files_per_trigger=max_files_per_trigger)
-    return spark.read.schema("partition int, offset long, value string, reason string").parquet(os.path.join(root, "rejects"))
+    store = _follow_balances(spark, tables_dir, root, max_files_per_trigger, source, every)
+    return totals.current(store, "rejects", "partition int, offset long, value string, reason string")
 
 
-# --- jobs that depend on log order ---------------------------------------------
+# --- results that depend on log order -------------------------------------------
 
-def received(spark: SparkSession, tables_dir: str, names: list[str], root: str, max_files: int | None = None) -> str:
-    """Append new records of the logs ``names`` to stored logs under ``root``; returns their folder."""
-    folder = os.path.join(root, "received")
-    for name in names:
-        writer = _source(spark, tables_dir, name, max_files).writeStream.outputMode("append").format("parquet")
-        writer = writer.option("path", log_path(folder, name)).option("checkpointLocation", os.path.join(root, f"{name}.checkpoint"))
-        _finish(writer.trigger(availableNow=True).start())
-    return folder
+def _decoded(log: DataFrame) -> DataFrame:
+    return log.select(*POSITION, "timestamp", F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
 
 
-def word_count_stream_every_update(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def _last_by_key(records: DataFrame) -> DataFrame:
+    """Each key's last value in every slice; a key stays in one partition, so offsets order its records."""
+    return records.where("key is not null").groupBy("key", "slice").agg(F.max_by("value", "offset").alias("value"))
+
+
+def _word_changes(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
+    tokens = explode_tokens(records, "value", keep=["slice", *ORDER]).withColumnRenamed("token", "word").withColumn("n", F.lit(1))
+    start = starts["words"].withColumnRenamed("count", "n")
+    counted = going_on(tokens, start, ["word"], [*ORDER, "pos"], [Agg("count", "sum", "n")])
+    return counted.select("partition", "offset", F.col("pos").cast("int").alias("pos"), "word", "count", "slice")
+
+
+WORD_CHANGES = SlicedJob(
+    records=lambda log: log.select(*POSITION, "timestamp", F.col("value").cast("string").alias("value")),
+    kept="value string",
+    output=_word_changes,
+    schema="partition int, offset long, pos int, word string, count long",
+    states={
+        # Counts only grow, so the last one is the greatest.
+        "words": State(["word"], "count", lambda _, out: out.groupBy("word", "slice").agg(F.max("count").alias("count")), "word string, count long"),
+    },
+    keyed="value is not null",
+)
+
+
+def _balance_changes(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
+    valid = records.where("name is not null").select("slice", *ORDER, "name", "amount", F.lit(1).alias("n"), "time_ms")
+    start = starts["accounts"].select("name", F.col("balance").alias("amount"), F.col("count").alias("n"), F.col("last_ms").alias("time_ms"))
+    aggs = [Agg("balance", "sum", "amount"), Agg("count", "sum", "n"), Agg("last_ms", "max", "time_ms")]
+    return going_on(valid, start, ["name"], ORDER, aggs).select("partition", "offset", "name", "amount", "balance", "count", "last_ms", "slice")
+
+
+def _last_balances(_: DataFrame, output: DataFrame) -> DataFrame:
+    last = output.groupBy("name", "slice").agg(F.max(F.struct("count", "balance", "last_ms")).alias("last"))
+    return last.select("name", "slice", "last.balance", "last.count", "last.last_ms")
+
+
+BALANCE_CHANGES = SlicedJob(
+    records=lambda log: with_transaction(log, [*POSITION, "timestamp"]),
+    kept="name string, amount long, time_ms long",
+    output=_balance_changes,
+    schema="partition int, offset long, name string, amount long, balance long, count long, last_ms long",
+    states={"accounts": State(["name"], "count", _last_balances, "name string, balance long, count long, last_ms long")},
+    keyed="name is not null",
+)
+
+
+def _colour_deltas(records: DataFrame, users: DataFrame) -> DataFrame:
+    """What each record takes from one colour and adds to another, given the users' colours before."""
+    before = users.select("key", "value", F.lit(-1).alias("offset"))
+    prefs = records.where("key is not null").unionByName(before, allowMissingColumns=True)
+    return regroup_deltas(with_previous_value(prefs).where("offset >= 0"), keep=["slice", *ORDER])
+
+
+def _colour_changes(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
+    deltas = _colour_deltas(records, starts["users"])
+    start = starts["colours"].withColumnRenamed("count", "delta")
+    counted = going_on(deltas, start, ["color"], [*ORDER, "step"], [Agg("count", "sum", "delta")])
+    return counted.select(*ORDER, "step", "color", "count", "slice")
+
+
+def _colour_totals(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
+    """Counts at the end of every slice in which a colour was left or taken."""
+    daily = _colour_deltas(records, starts["users"]).groupBy("color", "slice").agg(F.sum("delta").alias("delta"))
+    both = daily.unionByName(starts["colours"].select("color", F.lit(-1).alias("slice"), F.col("count").alias("delta")))
+    so_far = F.expr("sum(delta) over (partition by color order by slice)")
+    return both.select("color", so_far.alias("count"), "slice").where("slice >= 0")
+
+
+_USERS = State(["key"], "value", lambda records, _: _last_by_key(records), "key string, value string")
+
+COLOUR_CHANGES = SlicedJob(
+    records=_decoded,
+    kept="key string, value string",
+    output=_colour_changes,
+    schema="log_time timestamp, partition int, offset long, step int, color string, count long",
+    states={
+        "users": _USERS,
+        "colours": State(
+            ["color"], "count",
+            lambda _, out: out.groupBy("color", "slice").agg(F.max_by("count", F.struct(*ORDER, "step")).alias("count")),
+            "color string, count long",
+        ),
+    },
+)
+
+COLOUR_TOTALS = SlicedJob(
+    records=_decoded,
+    kept="key string, value string",
+    output=_colour_totals,
+    schema="color string, count long",
+    states={"users": _USERS, "colours": State(["color"], "count", lambda _, out: out, "color string, count long")},
+)
+
+
+def _enriched(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
+    """One row for the left join and, if a live profile was found, one for the inner join."""
+    users = records.where((F.col("topic") == USER_LOG) & F.col("key").isNotNull()).select("key", *ORDER, "value")
+    before = starts["profiles"].select("key", before_all().alias("log_time"), F.lit(-1).alias("partition"), F.lit(-1).alias("offset"), "value")
+    bought = records.where((F.col("topic") == PURCHASE_LOG) & F.col("key").isNotNull() & F.col("value").isNotNull())
+    rows = enrichment.enrich(enrichment.versions_asof(bought, users.unionByName(before), ("slice",)), ("slice",))
+    joins = F.when(F.col("matched"), F.array(F.lit("left"), F.lit("inner"))).otherwise(F.array(F.lit("left")))
+    return rows.select(F.explode(joins).alias("join"), *enrichment.OUTPUT, "slice")
+
+
+ENRICHED_PURCHASES = SlicedJob(
+    records=_decoded,
+    kept="key string, value string",
+    output=_enriched,
+    schema="join string, partition int, offset long, key string, title string, firstName string, lastName string, ok boolean",
+    states={"profiles": State(["key"], "value", lambda records, _: _last_by_key(records.where(F.col("topic") == USER_LOG)), "key string, value string")},
+)
+
+
+def follow(
+    spark: SparkSession, tables_dir: str, job: SlicedJob, logs: list[str], root: str, *,
+    max_files_per_trigger: int | None = None, source: Source | None = None, every: str | None = None, width_ms: int = slices.DAY_MS,
+) -> Commits:
+    """Keep the results of ``job`` over ``logs`` up to date under ``root``, in slices of ``width_ms`` of log time."""
+    store = Commits(spark, os.path.join(root, "slices"))
+    source = source or _stored_logs(spark, tables_dir, max_files_per_trigger)
+    streams = [source(name).withColumn("topic", F.lit(name)) for name in logs]
+    run(reduce(DataFrame.unionByName, streams), root, lambda batch, _: slices.update(job, store, batch, width_ms), every)
+    return store
+
+
+def word_count_stream_every_update(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
     """The count of each word after every occurrence, over all records received so far."""
-    root = root or fresh_dir(spark, "word_count_every_update")
-    return words.word_count_changelog(spark, received(spark, tables_dir, [LINE_LOG], root, max_files_per_trigger))
+    store = follow(spark, tables_dir, WORD_CHANGES, [LINE_LOG], root or fresh_dir(spark, "word_count_every_update"), **options)
+    return slices.result(WORD_CHANGES, store).drop("slice")
 
 
-def account_balance_stream_every_update(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def account_balance_stream_every_update(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
     """The balance after every transaction, over all records received so far."""
-    root = root or fresh_dir(spark, "balances_every_update")
-    return balances.account_balance_changelog(spark, received(spark, tables_dir, [TXN_LOG], root, max_files_per_trigger))
+    store = follow(spark, tables_dir, BALANCE_CHANGES, [TXN_LOG], root or fresh_dir(spark, "balances_every_update"), **options)
+    return slices.result(BALANCE_CHANGES, store).select("partition", "offset", "name", "balance", "count", last_time(F.col("last_ms")).alias("lastTime"))
 
 
-def preference_counts_stream(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def overdraft_alerts_stream(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
+    """One alert for every transaction that takes its account from 0 or more to below 0."""
+    store = follow(spark, tables_dir, BALANCE_CHANGES, [TXN_LOG], root or fresh_dir(spark, "overdrafts"), **options)
+    changes = slices.result(BALANCE_CHANGES, store).select("partition", "offset", "name", "amount", "balance")
+    return changes.where("balance < 0 and balance - amount >= 0")
+
+
+def preference_counts_stream(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
     """Users per current colour over the preference log read as an upsert stream; vacated colours stay at 0."""
-    root = root or fresh_dir(spark, "preference_stream")
-    return preferences.preference_counts(spark, received(spark, tables_dir, [PREF_LOG], root, max_files_per_trigger))
+    store = follow(spark, tables_dir, COLOUR_TOTALS, [PREF_LOG], root or fresh_dir(spark, "preference_stream"), **options)
+    return slices.current(COLOUR_TOTALS, store, "colours")
 
 
-def preference_count_stream_every_update(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
+def preference_counts_stream_incremental(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
+    """Users per colour at the end of every UTC day, vacated colours at 0; the last day's counts are the current ones.
+
+    A run reads new records and what is stored from the earliest day on that
+    they change; it does not touch earlier days.
+    """
+    store = follow(spark, tables_dir, COLOUR_TOTALS, [PREF_LOG], root or fresh_dir(spark, "preference_days"), **options)
+    days = slices.slice_ends(COLOUR_TOTALS, store, "colours")
+    return days.select(F.date_from_unix_date(F.col("slice").cast("int")).alias("day"), "color", "count")
+
+
+def preference_count_stream_every_update(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
     """Every retraction and addition with the colour's count after it, over all records received so far."""
-    root = root or fresh_dir(spark, "preference_every_update")
-    return preferences.preference_count_changelog(spark, received(spark, tables_dir, [PREF_LOG], root, max_files_per_trigger))
+    store = follow(spark, tables_dir, COLOUR_CHANGES, [PREF_LOG], root or fresh_dir(spark, "preference_every_update"), **options)
+    return slices.result(COLOUR_CHANGES, store).select("partition", "offset", "step", "color", "count")
 
 
-def enriched_purchases_stream(
-    spark: SparkSession, tables_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Purchases enriched from a live user table; one pass feeds the left and inner outputs.
+def enriched_purchases_stream(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
+    """Purchases enriched from a live user table; one pass over them feeds the left and inner outputs.
 
-    Both logs are streamed.  The enriched purchases are computed once a run
-    and written to both outputs, a new folder each under ``root/left`` and
-    ``root/inner``; the result is read from there.
+    Both logs are streamed.  The profiles current at the start of a slice are
+    stored, so new purchases meet them without the user log being read again.
     """
-    root = root or fresh_dir(spark, "enrich_stream")
-    folder = received(spark, tables_dir, [USER_LOG, PURCHASE_LOG], root, max_files_per_trigger)
-    run = fresh_dir(spark, "run").rsplit("-", 1)[1]
-    left_dir, inner_dir = (os.path.join(root, kind, run) for kind in ("left", "inner"))
-    output = enrichment.OUTPUT
-    fan_out(
-        enrichment.asof_enriched(spark, folder),
-        0,
-        [
-            lambda df, i: write_batch(df.select(*output), left_dir, i),
-            lambda df, i: write_batch(df.where(F.col("matched")).select(*output), inner_dir, i),
-        ],
-    )
-    left = spark.read.parquet(left_dir).select(F.lit("left").alias("join"), *output)
-    inner = spark.read.parquet(inner_dir).select(F.lit("inner").alias("join"), *output)
-    return left.unionByName(inner)
+    store = follow(spark, tables_dir, ENRICHED_PURCHASES, [USER_LOG, PURCHASE_LOG], root or fresh_dir(spark, "enrich_stream"), **options)
+    return slices.result(ENRICHED_PURCHASES, store).drop("slice")

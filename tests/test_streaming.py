@@ -11,11 +11,15 @@ import json
 import os
 import random
 import tempfile
+import threading
+import time
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from changeflow.plans import balances, enrichment, preferences, words
 from changeflow.streaming import jobs
+from changeflow.streaming.commits import Commits
 
 from .logs import record, write_log
 
@@ -99,7 +103,7 @@ def test_word_count_every_update(spark, scratch):
 def test_balances_stream(spark, scratch):
     out, whole = resume(spark, scratch, "txn_log", txn_log(), jobs.account_balances_stream)
     same(out, balances.account_balances(spark, whole))
-    rejects = spark.read.parquet(os.path.join(scratch, "state", "rejects"))
+    rejects = jobs.transaction_rejects_stream(spark, os.path.join(scratch, "live"), root=os.path.join(scratch, "state"))
     assert [r.reason for r in rejects.collect()] == ["not_object"]
 
 
@@ -108,6 +112,17 @@ def test_balances_every_update(spark, scratch):
     same(out, balances.account_balance_changelog(spark, whole))
 
 
+def test_overdraft_alerts(spark, scratch):
+    out, whole = resume(spark, scratch, "txn_log", txn_log(), jobs.overdraft_alerts_stream, parts=2, first=(1,))
+    # Replay the changelog: an alert is due wherever an account's balance crosses zero downwards.
+    held, due = {}, []
+    for r in sorted(balances.account_balance_changelog(spark, whole).collect(), key=lambda r: (r["name"], r["count"])):
+        if r["balance"] < 0 <= held.get(r["name"], 0):
+            due.append((r["partition"], r["offset"], r["name"], r["balance"] - held.get(r["name"], 0), r["balance"]))
+        held[r["name"]] = r["balance"]
+    assert due and sorted(map(tuple, out.collect())) == sorted(due)
+
+
 def test_preference_counts_stream(spark, scratch):
     out, whole = resume(spark, scratch, "pref_log", pref_log(), jobs.preference_counts_stream)
     same(out, preferences.preference_counts(spark, whole))
@@ -145,44 +160,66 @@ def test_enrichment_stream(spark, scratch):
     same(out.where("join = 'inner'").drop("join"), enrichment.enriched_purchases_inner(spark, whole))
 
 
-def test_failure_after_sink_write_replays_without_double_counting(spark, scratch):
-    """A batch fails after writing its output; the restarted query replays it into
-    the same folder, so the final counts are unchanged."""
-    import pytest
-    from pyspark.errors import StreamingQueryException
-
-    from changeflow.functions.text import explode_tokens
-    from changeflow.sources.logs import stream_table_log
-    from changeflow.sources.sinks import write_batch
-
-    rows = lines_log()
-    live = os.path.join(scratch, "live")
+@pytest.mark.parametrize("after", [False, True])
+@pytest.mark.parametrize("job, name, rows, batch", [
+    (jobs.word_count_stream, "line_log", lines_log, words.word_count),
+    (jobs.preference_count_stream_every_update, "pref_log", pref_log, preferences.preference_count_changelog),
+])
+def test_a_crash_around_the_commit_loses_and_repeats_nothing(spark, scratch, monkeypatch, job, name, rows, batch, after):
+    """The second batch fails just before or just after its results are committed; the job is then started again."""
+    live, whole, root = (os.path.join(scratch, d) for d in ("live", "whole", "state"))
     os.makedirs(live)
-    deliver(live, "line_log", rows, 3, [0, 1, 2])
-    whole = os.path.join(scratch, "whole")
-    write_log(whole, "line_log", rows)
-    root = os.path.join(scratch, "state")
-    out = os.path.join(root, "counts")
+    deliver(live, name, rows(), 3, range(3))
+    write_log(whole, name, rows())
+    commit, calls = Commits.commit, []
+
+    def failing(self, number, parts):
+        calls.append(number)
+        if len(calls) == 2 and not after:
+            raise RuntimeError("made-up failure before the commit")
+        commit(self, number, parts)
+        if len(calls) == 2:
+            raise RuntimeError("made-up failure after the commit")
+
+    monkeypatch.setattr(Commits, "commit", failing)
+    with pytest.raises(StreamingQueryException):
+        job(spark, live, root=root, max_files_per_trigger=1)
+    same(job(spark, live, root=root, max_files_per_trigger=1), batch(spark, whole))
 
-    def counts():
-        src = stream_table_log(spark, live, "line_log", max_files_per_trigger=1)
-        recs = src.select("partition", "offset", F.col("value").cast("string").alias("value")).dropDuplicates(["partition", "offset"])
-        return words.count_tokens(explode_tokens(recs, "value"))
 
-    def failing_sink(df, batch_id):
-        write_batch(df, out, batch_id)
-        if batch_id == 1:
-            raise RuntimeError("made-up failure after the sink write")
+@pytest.mark.parametrize("job, name", [
+    (jobs.word_count_stream, "line_log"), (jobs.account_balances_stream, "txn_log"), (jobs.transaction_rejects_stream, "txn_log"),
+    (jobs.preference_counts_stream_incremental, "pref_log"), (jobs.account_balance_stream_every_update, "txn_log"),
+])
+def test_a_log_without_files_gives_no_rows(spark, scratch, job, name):
+    os.makedirs(os.path.join(scratch, f"{name}.parquet"))
+    assert job(spark, scratch).collect() == []
 
-    def run(sink):
-        q = (counts().writeStream.outputMode("update").foreachBatch(sink)
-             .option("checkpointLocation", os.path.join(root, "counts.checkpoint")).trigger(availableNow=True).start())
-        q.awaitTermination()
 
-    with pytest.raises(StreamingQueryException):
-        run(failing_sink)
-    run(lambda df, batch_id: write_batch(df, out, batch_id))
-    same(jobs.current_table(spark, root, "counts", "word", ["count"]), words.word_count(spark, whole))
+def test_a_job_keeps_running_until_it_is_stopped(spark, scratch):
+    rows, root = lines_log(), os.path.join(scratch, "state")
+    live, whole = os.path.join(scratch, "live"), os.path.join(scratch, "whole")
+    os.makedirs(os.path.join(live, "line_log.parquet"))
+    write_log(whole, "line_log", rows)
+    found = []
+    job = threading.Thread(target=lambda: found.append(jobs.word_count_stream(spark, live, root=root, every="1 second")))
+    job.start()
+    store = Commits(spark, os.path.join(root, "counts"))
+
+    def wait(ready):
+        for _ in range(600):
+            if ready():
+                return
+            time.sleep(0.1)
+        raise TimeoutError
+
+    for number, file in enumerate([0, 1]):  # the second file comes while the job is at work
+        deliver(live, "line_log", rows, 2, [file])
+        wait(lambda number=number: store.head()["number"] >= number)
+    wait(lambda: spark.streams.active and not spark.streams.active[0].status["isTriggerActive"])
+    spark.streams.active[0].stop()
+    job.join()
+    same(found[0], words.word_count(spark, whole))
 
 
 def test_streams_follow_the_batch_jobs_when_later_files_come_first(spark, scratch):
