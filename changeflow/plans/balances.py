@@ -27,11 +27,12 @@ from ..functions.time import (
     utc_week,
 )
 from ..operators import upsert
+from ..operators.fold import fold_by_key
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk, with_log_time
 from ..session import fresh_dir
 from ..sources.logs import TXN_LOG, read_table_log
-from ..sources.sinks import publish
-from .records import DEFAULT_CUT, cut_timestamp, kept, records
+from ..sources.sinks import divided, publish, with_records, write_log
+from .records import DEFAULT_CUT, cut_timestamp, kept, records, timed_records
 
 ORDER = ["log_time", "partition", "offset"]
 
@@ -113,18 +114,37 @@ def balances_of(valid: DataFrame) -> DataFrame:
     return agg.select("name", "balance", "count", last_time(F.col("__ms")).alias("lastTime"))
 
 
-def transaction_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid transactions as a typed table; times cut to microseconds."""
-    parsed = transactions(spark, tables_dir).where(F.col("reason").isNull())
-    return parsed.select(
-        "partition", "offset", "timestamp", "uuid", "name", "amount", F.timestamp_micros("time_us").alias("time")
-    )
+def transaction_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Valid transactions as a typed table; times cut to microseconds.  Invalid ones go to a rejects table beside it."""
+    valid, _ = _typed_tables(spark, tables_dir, out)
+    return valid.select("partition", "offset", "timestamp", "uuid", "name", "amount", F.timestamp_micros("time_us").alias("time"))
 
 
-def transaction_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def transaction_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Records whose value fails validation, with the value text and the reason."""
-    parsed = transactions(spark, tables_dir).where(F.col("reason").isNotNull())
-    return parsed.select("partition", "offset", "value", "reason")
+    return _typed_tables(spark, tables_dir, out)[1].select("partition", "offset", "value", "reason")
+
+
+def _typed_tables(spark: SparkSession, tables_dir: str, out: str | None) -> tuple[DataFrame, DataFrame]:
+    rows = transactions(spark, tables_dir)
+    rows = rows.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return divided(rows, F.col("reason").isNotNull(), out or fresh_dir(spark, "transactions"))
+
+
+def transaction_tables(spark: SparkSession, tables_dir: str, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Valid transactions with their log time, and the rejects, written to a table each from one parse of the log.
+
+    Both have the columns partition, offset, timestamp, log_time, uuid, name,
+    amount, time_us, value (null if valid) and reason.
+    """
+    position = ["topic", "partition", "offset", "timestamp"]
+    raw = read_table_log(spark, tables_dir, TXN_LOG)
+    parsed = _parsed(raw.select(*position, F.col("value").cast("string").alias("value")))
+    # A null value is no transaction, valid or not; it still counts for log time.
+    parsed = parsed.withColumn("empty", F.col("value").isNull()).withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    timed = with_log_time(parsed, clock=raw.select(*position)).where("not empty")
+    rows = timed.select("partition", "offset", "timestamp", "log_time", "uuid", "name", "amount", "time_us", "value", "reason")
+    return divided(rows, F.col("reason").isNotNull(), out or fresh_dir(spark, "transactions"))
 
 
 def account_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,16 +168,19 @@ def _json_balance(df: DataFrame) -> DataFrame:
 
 def account_balance_changelog(spark: SparkSession, tables_dir: str, width_ms: int = TIME_CHUNK_MS) -> DataFrame:
     """Running balance after every transaction, per account in order of (log time, partition, offset)."""
-    valid = timed_transactions(spark, tables_dir).withColumn("__chunk", time_chunk("log_time", width_ms))
+    return _running_balances(timed_transactions(spark, tables_dir), width_ms).drop("log_time")
+
+
+def _running_balances(valid: DataFrame, width_ms: int) -> DataFrame:
     run = running(
-        valid,
+        valid.withColumn("__chunk", time_chunk("log_time", width_ms)),
         ["name"],
         ORDER,
         "__chunk",
         [Agg("balance", "sum", "amount"), Agg("count", "count"), Agg("__ms", "max", "time_ms")],
     )
     return run.select(
-        "partition", "offset", "name", "balance", F.col("count").cast("bigint").alias("count"),
+        *ORDER, "name", "balance", F.col("count").cast("bigint").alias("count"),
         last_time(F.col("__ms")).alias("lastTime"),
     )
 
@@ -207,6 +230,27 @@ def account_low_balance(spark: SparkSession, tables_dir: str, width_ms: int = TI
     )
 
 
+def account_low_balance_fold(spark: SparkSession, tables_dir: str, width_ms: int = TIME_CHUNK_MS * 60) -> DataFrame:
+    """As :func:`account_low_balance`, written as a fold over each account's transactions.
+
+    A pattern for folds that no running aggregate expresses: say how one more
+    transaction changes the result, and how the results of two stretches join.
+    """
+    valid = timed_transactions(spark, tables_dir, keep=False).withColumn("__slice", time_chunk("log_time", width_ms))
+
+    def step(so_far: tuple, row: dict) -> tuple:
+        low, at, count, balance = so_far
+        balance, count = balance + row["amount"], count + 1
+        return (balance, count, count, balance) if low is None or balance < low else (low, at, count, balance)
+
+    def merge(a: tuple, b: tuple) -> tuple:
+        low, at = (b[0] + a[3], b[1] + a[2]) if b[0] + a[3] < a[0] else a[:2]
+        return low, at, a[2] + b[2], a[3] + b[3]
+
+    schema = "min_balance long, reached_at long, count long, balance long"
+    return fold_by_key(valid, "name", ORDER, "__slice", schema, start=lambda: (None, 0, 0, 0), step=step, merge=merge).drop("balance")
+
+
 def top_accounts(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` accounts with the largest balances, ties by name in code-point order."""
     bal = account_balances(spark, tables_dir)
@@ -331,3 +375,66 @@ def balance_changelog_compact(spark: SparkSession, tables_dir: str) -> DataFrame
     published = publish(log, fresh_dir(spark, "balance_changelog"), ["key", "count"], ["key", "count", "value"])
     last = published.groupBy("key").agg(F.max_by("value", "count").alias("value"))
     return publish(last, fresh_dir(spark, "balance_compact"), ["key"], ["key", "value"])
+
+
+def published_balances(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Balance per account, each written with its JSON record; invalid transactions go to a rejects table."""
+    valid, _ = _typed_tables(spark, tables_dir, None)
+    return _with_balance_records(balances_of(_valid_named(valid)), [], out or fresh_dir(spark, "balances"))
+
+
+def published_balance_changes(spark: SparkSession, tables_dir: str, out: str | None = None, width_ms: int = TIME_CHUNK_MS) -> DataFrame:
+    """The balance after every transaction, each written with its JSON record; invalid transactions go to a rejects table."""
+    valid, _ = transaction_tables(spark, tables_dir)
+    changes = _running_balances(_valid_named(valid), width_ms).drop("log_time")
+    return _with_balance_records(changes, ["count"], out or fresh_dir(spark, "balance_changes"))
+
+
+def _with_balance_records(rows: DataFrame, order: list[str], out: str) -> DataFrame:
+    text = iso_millis_text(F.unix_millis(F.col("lastTime")))
+    return with_records(rows, out, F.col("name").cast("binary"), F.to_json(F.struct("balance", "count", text.alias("lastTime"))).cast("binary"), order)
+
+
+def transactions_by_account_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The transaction log written anew, keyed by account: each account in one partition and in order of log time.
+
+    The new log is ``txn_log`` in the folder ``out``, or a new one, from which
+    every transaction job can read it.  Only records whose value is a JSON
+    object with a name are kept; their values are unchanged.
+    """
+    rows = timed_records(spark, tables_dir, TXN_LOG, ["value", "timestamp", "timestampType"])
+    named = settle(with_object(rows, "value").withColumn("name", strict_string_field(F.col("__obj"), "name")).drop("__obj")).where("name is not null")
+    keyed = named.withColumn("key", F.col("name").cast("binary")).withColumn("value", F.col("value").cast("binary")).drop("name")
+    partitions = read_table_log(spark, tables_dir, TXN_LOG).agg(F.max("partition") + 1).scalar()
+    return write_log(keyed, out or fresh_dir(spark, "by_account"), TXN_LOG, ORDER, partitions)
+
+
+def bank_position_daily(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """Money held for accounts and owed by them at the end of each day, from the published log of balance changes.
+
+    The changes are published as a log first; everything else follows from
+    that log alone, as a second job would read it.  An account's days are
+    compared with each other, so no more than one row per account and day is
+    shuffled.
+    """
+    folder = fresh_dir(spark, "balance_log")
+    changes = _running_balances(timed_transactions(spark, tables_dir), TIME_CHUNK_MS)
+    values = changes.select(*ORDER, F.col("log_time").alias("timestamp"), F.col("name").cast("binary").alias("key"), F.to_json(F.struct("balance", "count")).cast("binary").alias("value"))
+    log = write_log(values, folder, "balance_log", ORDER, partitions)
+    balance = F.from_json(F.col("value").cast("string"), "balance long")["balance"]
+    daily = log.groupBy("key", utc_day(F.col("timestamp")).alias("day")).agg(F.max_by(balance, "offset").alias("balance"))
+    before = F.lag("balance").over(Window.partitionBy("key").orderBy("day"))
+
+    def change(of) -> Column:
+        return F.sum(of(F.col("balance")) - F.coalesce(of(F.col("before")), F.lit(0)))
+
+    moved = daily.withColumn("before", before).groupBy("day").agg(
+        F.count(F.when(F.col("before").isNull(), 1)).alias("accounts"),
+        change(lambda b: (b < 0).cast("long")).alias("overdrawn"),
+        change(lambda b: F.greatest(b, F.lit(0))).alias("held"),
+        change(lambda b: F.when(b < 0, b).otherwise(F.lit(0))).alias("owed"),
+    )
+    span = daily.agg(F.min("day").alias("first"), F.max("day").alias("last")).where("first is not null")
+    calendar = span.select(F.explode(F.sequence("first", "last")).alias("day")).join(moved, "day", "left")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)  # one row a day
+    return calendar.select("day", *[F.sum(F.coalesce(c, F.lit(0))).over(so_far).cast("long").alias(c) for c in ("accounts", "overdrawn", "held", "owed")])

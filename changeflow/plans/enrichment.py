@@ -24,7 +24,7 @@ from ..operators.changelog import latest_by_key
 from ..operators.ordered import offset_chunk
 from ..session import fresh_dir
 from ..sources.logs import PURCHASE_LOG, read_table_log
-from ..sources.sinks import publish
+from ..sources.sinks import publish, with_records
 from .profiles import timed_users, users
 from .records import records, timed_records
 
@@ -91,6 +91,21 @@ def enriched_purchases_inner(spark: SparkSession, tables_dir: str) -> DataFrame:
     return asof_enriched(spark, tables_dir).where(F.col("matched")).select(*OUTPUT)
 
 
+def published_enriched(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every purchase enriched as on its arrival, each written with its JSON record (null value if ``ok`` is false)."""
+    return _with_json(asof_enriched(spark, tables_dir), out or fresh_dir(spark, "enriched"))
+
+
+def published_matched(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Purchases that found a live profile when they arrived, each written with its JSON record."""
+    return _with_json(asof_enriched(spark, tables_dir).where(F.col("matched")), out or fresh_dir(spark, "enriched_inner"))
+
+
+def _with_json(enriched: DataFrame, out: str) -> DataFrame:
+    value = F.when(F.col("ok"), F.to_json(F.struct("title", "firstName", "lastName")).cast("binary"))
+    return with_records(enriched.select(*OUTPUT), out, F.col("key").cast("binary"), value, ["partition", "offset"])
+
+
 def enriched_purchase_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The as-of left join published as keyed JSON records; null value when a JSON value was malformed."""
     order = ["key", "partition", "offset"]

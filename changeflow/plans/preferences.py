@@ -20,7 +20,7 @@ from ..operators.changelog import latest_by_key, live, regroup_deltas, with_prev
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
 from ..session import fresh_dir
 from ..sources.logs import PREF_LOG, read_table_log
-from ..sources.sinks import count_records, publish
+from ..sources.sinks import count_records, publish, stored, with_records
 from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
 
 
@@ -57,9 +57,25 @@ def preference_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts_of(_prefs(spark, tables_dir))
 
 
-def preference_count_export(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Colour counts as records: key the colour bytes, value 8 bytes big-endian."""
-    return count_records(preference_counts(spark, tables_dir), "color", "count")
+def preference_count_export(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Colour counts published as records: key the colour bytes, value 8 bytes big-endian."""
+    return stored(count_records(preference_counts(spark, tables_dir), "color", "count"), out or fresh_dir(spark, "colour_counts"))
+
+
+def published_preference_counts(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Users per colour, 0 kept, each written with its log record: the colour's bytes, and the count as 8 bytes."""
+    return _with_counts(preference_counts(spark, tables_dir), out or fresh_dir(spark, "colour_counts"), [])
+
+
+def published_preference_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every intermediate colour count, retraction first, each written with its log record."""
+    changes = _running_counts(spark, tables_dir).select("log_time", "partition", "offset", F.col("step").cast("int"), "color", F.col("count").cast("bigint"))
+    out = out or fresh_dir(spark, "colour_changes")
+    return _with_counts(changes, out, ["log_time", "partition", "offset", "step"]).drop("log_time")
+
+
+def _with_counts(rows: DataFrame, out: str, order: list[str]) -> DataFrame:
+    return with_records(rows, out, F.col("color").cast("binary"), long_to_bytes8(F.col("count")), order)
 
 
 def current_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,9 +84,9 @@ def current_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.select(F.col("key").alias("user"), F.col("value").alias("color"))
 
 
-def compact_preference_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The log compacted: each key's record with the highest offset, bytes unchanged."""
-    return compact(read_table_log(spark, tables_dir, PREF_LOG))
+def compact_preference_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The log compacted and written to ``out`` or a new folder: each key's record with the highest offset, bytes unchanged."""
+    return stored(compact(read_table_log(spark, tables_dir, PREF_LOG)), out or fresh_dir(spark, "compacted"))
 
 
 def compact(log: DataFrame) -> DataFrame:

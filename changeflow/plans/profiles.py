@@ -21,6 +21,7 @@ from ..operators.changelog import latest_by_key, live
 from ..operators.ordered import OFFSET_CHUNK_BITS, offset_chunk, previous_value
 from ..session import fresh_dir
 from ..sources.logs import PURCHASE_LOG, USER_LOG, read_table_log
+from ..sources.sinks import divided, stored, write_log
 from .preferences import compact
 from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
 
@@ -59,18 +60,25 @@ def timed_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timed_records(spark, tables_dir, USER_LOG, ["key", "value"]).where(F.col("key").isNotNull())
 
 
-def user_profile_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every profile change as a typed row: partition, offset, key, deleted, names, ok."""
-    parsed = parse_profile(users(spark, tables_dir))
-    return parsed.select(
-        "partition", "offset", "key", F.col("value").isNull().alias("deleted"), "firstName", "lastName", "ok"
-    )
+def _divided(parsed: DataFrame, spark: SparkSession, out: str | None) -> tuple[DataFrame, DataFrame]:
+    """Parsed records and those whose value is no JSON object, written to a table each; only the latter keep their text."""
+    text = F.when(~F.col("ok"), F.col("value"))
+    return divided(parsed.withColumn("deleted", F.col("value").isNull()).withColumn("value", text), ~F.col("ok"), out or fresh_dir(spark, "ingested"))
+
 
+def user_profile_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Every profile change as a typed row: partition, offset, key, deleted, names, ok.
+
+    Values that are no JSON object are also kept as text, in a rejects table
+    written beside the others.
+    """
+    good, bad = _divided(parse_profile(users(spark, tables_dir)), spark, out)
+    return good.unionByName(bad).select("partition", "offset", "key", "deleted", "firstName", "lastName", "ok")
 
-def user_profile_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def user_profile_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Profile changes whose value is not a well-formed JSON object, kept as text."""
-    parsed = parse_profile(users(spark, tables_dir))
-    return parsed.where(~F.col("ok")).select("partition", "offset", "key", "value")
+    return _divided(parse_profile(users(spark, tables_dir)), spark, out)[1].select("partition", "offset", "key", "value")
 
 
 def profiles_of(user_records: DataFrame) -> DataFrame:
@@ -84,9 +92,9 @@ def current_user_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles_of(users(spark, tables_dir))
 
 
-def compact_user_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The user log compacted to each key's last record, bytes unchanged, tombstones kept."""
-    return compact(read_table_log(spark, tables_dir, USER_LOG))
+def compact_user_log(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The user log compacted to each key's last record, bytes unchanged, tombstones kept, and written to ``out`` or a new folder."""
+    return stored(compact(read_table_log(spark, tables_dir, USER_LOG)), out or fresh_dir(spark, "compacted"))
 
 
 def user_profile_history(spark: SparkSession, tables_dir: str, bits: int = OFFSET_CHUNK_BITS) -> DataFrame:
@@ -145,16 +153,21 @@ def purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return records(spark, tables_dir, PURCHASE_LOG, ["timestamp", "key", "value"])
 
 
-def purchase_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Purchases as a typed table: partition, offset, timestamp, key, title, qty, ok."""
+def purchase_ingest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Purchases as a typed table: partition, offset, timestamp, key, title, qty, ok.
+
+    Values that are no JSON object are also kept as text, in a rejects table
+    written beside the others.
+    """
     parsed = parse_purchase(purchases(spark, tables_dir).where(F.col("value").isNotNull()))
-    return parsed.select("partition", "offset", "timestamp", "key", "title", "qty", "ok")
+    good, bad = _divided(parsed, spark, out)
+    return good.unionByName(bad).select("partition", "offset", "timestamp", "key", "title", "qty", "ok")
 
 
-def purchase_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchase_rejects(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Purchases whose value is not a well-formed JSON object, kept as text."""
     parsed = parse_purchase(purchases(spark, tables_dir).where(F.col("value").isNotNull()))
-    return parsed.where(~F.col("ok")).select("partition", "offset", "key", "value")
+    return _divided(parsed, spark, out)[1].select("partition", "offset", "key", "value")
 
 
 def purchases_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,15 +200,22 @@ def approx_distinct_buyers(spark: SparkSession, tables_dir: str, lg_nom_entries:
     )
 
 
-def profile_snapshot_diff(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    """User-table changes between ``cut`` and the end, as keyed upserts and tombstones.
+def profile_snapshot_diff(spark: SparkSession, tables_dir: str, cut: str = DEFAULT_CUT, out: str | None = None) -> DataFrame:
+    """User-table changes between ``cut`` and the end, published as keyed upserts and tombstones.
 
     A key's state is the value text of its last record (null when deleted or
     not yet seen); one row per key whose state at the end differs from its
-    state at ``cut``, with the end state as value (null is a tombstone).
+    state at ``cut``, with the end state as value (null is a tombstone).  They
+    are written as a user log in the folder ``out``, or a new one, in the
+    order of their last changes, so every user job can read them.
     """
     recs = timed_users(spark, tables_dir)
-    end = latest_by_key(recs, "key", ["offset"], ["value"])
+    end = latest_by_key(recs, "key", ["offset"], ["value", "log_time", "partition", "offset"])
     before = latest_by_key(recs.where(F.col("log_time") < cut_timestamp(cut)), "key", ["offset"], ["value"])
     both = end.join(before.withColumnRenamed("value", "before"), on="key", how="left")
-    return both.where(~F.col("value").eqNullSafe(F.col("before"))).select("key", "value")
+    changed = both.where(~F.col("value").eqNullSafe(F.col("before"))).drop("before").withColumn("timestamp", F.col("log_time"))
+    for column in ("key", "value"):
+        changed = changed.withColumn(column, F.col(column).cast("binary"))
+    partitions = read_table_log(spark, tables_dir, USER_LOG).agg(F.max("partition") + 1).scalar()
+    log = write_log(changed, out or fresh_dir(spark, "profile_changes"), USER_LOG, ["log_time", "partition", "offset"], partitions)
+    return log.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))

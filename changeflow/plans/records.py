@@ -41,13 +41,17 @@ def kept(df: DataFrame) -> DataFrame:
 def timed_records(spark: SparkSession, tables_dir: str, name: str, columns: list[str], *, keep: bool = True) -> DataFrame:
     """Distinct records with ``log_time`` and ``columns``; key and value decoded to text.
 
-    They are :func:`kept` unless ``keep`` is false, for jobs that read them once.
+    Log time is an index of its own, computed from positions and timestamps
+    only.  Records meet it where they are dealt by position to drop copies, so
+    no key or value is stored, or shuffled once more, for it.  The index is
+    :func:`kept` unless ``keep`` is false, for jobs that read it once.
     """
+    position = ["topic", "partition", "offset"]
     raw = read_table_log(spark, tables_dir, name)
-    needed = list(dict.fromkeys(["topic", "partition", "offset", "timestamp", *columns]))
-    out = with_log_time(raw.select(*needed))
-    out = _decode(out, list(dict.fromkeys(["partition", "offset", "log_time", *columns])))
-    return kept(out) if keep else out
+    times = with_log_time(raw.select(*position, "timestamp")).drop("timestamp")
+    rows = distinct_records(raw.select(*dict.fromkeys([*position, *columns])), position)
+    timed = rows.join(kept(times) if keep else times, position)
+    return _decode(timed, list(dict.fromkeys(["partition", "offset", "log_time", *columns])))
 
 
 def _decode(df: DataFrame, columns: list[str]) -> DataFrame:

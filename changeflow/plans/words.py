@@ -18,7 +18,7 @@ from ..operators import upsert
 from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
 from ..session import fresh_dir
 from ..sources.logs import LINE_LOG
-from ..sources.sinks import count_records, publish
+from ..sources.sinks import count_records, publish, with_records
 from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
 
 
@@ -143,3 +143,17 @@ def word_count_compact_export(spark: SparkSession, tables_dir: str) -> DataFrame
     # Counts only grow, and eight big-endian bytes order like the counts.
     last = published.groupBy("key").agg(F.max("value").alias("value"))
     return publish(last, fresh_dir(spark, "word_count_compact"), ["key"], ["key", "value"])
+
+
+def published_word_count(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Occurrences of every distinct token, each written with its log record: the word's bytes, and the count as 8 bytes."""
+    return _with_counts(word_count(spark, tables_dir), out or fresh_dir(spark, "word_counts"), [])
+
+
+def published_word_changes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The count of each word after every occurrence, each written with its log record."""
+    return _with_counts(word_count_changelog(spark, tables_dir), out or fresh_dir(spark, "word_changes"), ["count"])
+
+
+def _with_counts(rows: DataFrame, out: str, order: list[str]) -> DataFrame:
+    return with_records(rows, out, F.col("word").cast("binary"), long_to_bytes8(F.col("count")), order)

@@ -12,8 +12,12 @@ import os
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.codec import long_to_bytes8
+from ..functions.partitioner import partition_of
+from ..operators.ordered import Agg, running, time_chunk
+from .logs import LOG_COLUMNS, log_path, read_table_log
 
 
 def as_records(df: DataFrame, key: Column, value: Column, *extra: str) -> DataFrame:
@@ -92,3 +96,45 @@ def publish(df: DataFrame, target: str, order: list[str], columns: list[str]) ->
     """
     df.orderBy(*order).select(*columns).write.parquet(target)
     return df.sparkSession.read.parquet(target)
+
+
+def write_log(rows: DataFrame, tables_dir: str, name: str, order: list[str], partitions: int | Column) -> DataFrame:
+    """Publish rows as the log ``name`` in a folder of logs, which every job can then read as its input.
+
+    ``rows`` have a binary ``key`` and ``value``, ``timestamp`` and the columns
+    of ``order``, which begins with a time and is unique.  Keys choose among
+    ``partitions`` as keyed producers do, and a partition's offsets count from
+    0 in order.  They are found by counting slices of time first, so a
+    partition may hold any share of the rows.  Returns the log as stored.
+    """
+    placed = rows.withColumnsRenamed({c: f"__{c}" for c in order}).withColumn("partition", partition_of(F.col("key"), partitions))
+    by = [f"__{c}" for c in order]
+    counted = running(placed.withColumn("__chunk", time_chunk(by[0])), ["partition"], by, "__chunk", [Agg("__place", "count")])
+    log = counted.withColumn("offset", F.col("__place") - 1).withColumn("topic", F.lit(name))
+    log = log if "timestampType" in rows.columns else log.withColumn("timestampType", F.lit(0))
+    log.select(*LOG_COLUMNS).sortWithinPartitions("partition", "offset").write.parquet(log_path(tables_dir, name))
+    return read_table_log(rows.sparkSession, tables_dir, name)
+
+
+def with_records(rows: DataFrame, target: str, key: Column, value: Column, order: list[str]) -> DataFrame:
+    """Write each row's record beside it, as ``record_key`` and ``record_value``, and return the rows as stored.
+
+    A file holds the records of a key by ``order``; nothing is shuffled for it.
+    """
+    records = rows.withColumns({"record_key": key, "record_value": value}).sortWithinPartitions("record_key", *order)
+    return stored(records, target).select(*rows.columns)
+
+
+def stored(rows: DataFrame, target: str) -> DataFrame:
+    """Write rows to a new folder and return what it holds."""
+    rows.write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+def divided(rows: DataFrame, rejected: Column, target: str) -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected rows to a table each, in one pass over ``rows``; returns both as stored."""
+    rows.withColumn("rejected", rejected.cast("int")).write.partitionBy("rejected").parquet(target)
+    schema = T.StructType([*rows.schema.fields, T.StructField("rejected", T.IntegerType())])
+    both = rows.sparkSession.read.schema(schema).parquet(target)
+    return both.where("rejected = 0").drop("rejected"), both.where("rejected = 1").drop("rejected")
+
