@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from math import log2
 from typing import NamedTuple
 
@@ -81,7 +80,6 @@ def _alphabet(c: str) -> int:
     return 10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 100
 
 
-@lru_cache(4096)
 def guess_bits(value: str, words: WordRanks = BUILT_IN) -> float:
     """log2 of the guesses needed for the cheapest way to build ``value`` from known patterns.
 
