@@ -26,10 +26,10 @@ LOWER[65:91] += 32
 
 SLICE_BYTES = 1 << 20
 
-_BASE = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_powers = np.ones(1, np.uint64)
-_inverse_powers = np.ones(1, np.uint64)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
+
+#: The lowest 0 to 8 bytes of a number.
+_LOWEST = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
@@ -51,20 +51,6 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    global _powers, _inverse_powers
-    if len(_powers) < n:
-        size = max(n, SLICE_BYTES + 1)
-        base = np.full(size, _BASE, np.uint64)
-        inverse = np.full(size, np.uint64(pow(int(_BASE), -1, 1 << 64)), np.uint64)
-        base[0] = inverse[0] = 1
-        powers, inverses = np.cumprod(base), np.cumprod(inverse)
-        if size > 2 * SLICE_BYTES:  # tables for a rare huge text must not stay in memory
-            return powers, inverses
-        _powers, _inverse_powers = powers, inverses
-    return _powers, _inverse_powers
-
-
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and its row offsets; nulls are empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -87,12 +73,22 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal contents have equal hashes."""
-    n = len(data)
-    powers, inverses = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * powers[:n], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    """A 64-bit hash of each byte range; equal contents have equal hashes.
+
+    Every eight bytes are mixed together with their place in the range, and
+    the results added up.
+    """
+    sizes = (ends - starts).astype(np.int64)
+    blocks = (sizes + 7) // 8
+    after = np.cumsum(blocks)
+    place = np.arange(after[-1] if len(after) else 0) - np.repeat(after - blocks, blocks)
+    at = np.repeat(starts, blocks) + 8 * place
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))[at]  # the eight bytes from any place on
+    eight &= _LOWEST[np.minimum(np.repeat(ends, blocks) - at, 8)]
+    sums = np.zeros(len(at) + 1, np.uint64)
+    np.cumsum(mix(eight ^ mix((place + 1).astype(np.uint64) * _STEP)), out=sums[1:])
+    return mix(sums[after] - sums[after - blocks] + sizes.astype(np.uint64) * _STEP)
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> Words:
