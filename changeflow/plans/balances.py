@@ -288,6 +288,25 @@ def account_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid.groupBy("name", "day").agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("count"))
 
 
+def daily_total_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account days that transactions changed after the day was over: the total first reported, and the total now.
+
+    A transaction belongs to the UTC day of its time, and is late when it
+    arrives (by log time) on a later day.
+    """
+    valid = timed_transactions(spark, tables_dir, keep=False)
+    dated = valid.select("name", "amount", utc_day_of_millis(F.col("time_ms")).alias("day"), utc_day(F.col("log_time")).alias("arrived"))
+    late = F.col("arrived") > F.col("day")
+    days = dated.groupBy("name", "day").agg(
+        F.coalesce(F.sum(F.when(~late, F.col("amount"))), F.lit(0)).alias("reported"),
+        F.count(F.when(late, 1)).alias("late_count"),
+        F.sum(F.when(late, F.col("amount"))).alias("late_amount"),
+        F.max(F.when(late, F.col("arrived"))).alias("settled"),
+    )
+    restated = (F.col("reported") + F.col("late_amount")).alias("restated")
+    return days.where("late_count > 0").select("name", "day", "reported", "late_count", "late_amount", restated, "settled")
+
+
 def account_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """End-of-day balance per account for each UTC day (of log time) with arriving transactions.
 

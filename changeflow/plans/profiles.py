@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.json import integer_of, settle, string_field, string_of, with_fields, with_object
 from ..functions.sketch import distinct_estimate
-from ..functions.time import utc_day
+from ..functions.time import utc_day, utc_week
 from ..operators import upsert
 from ..operators.changelog import latest_by_key, live
 from ..operators.ordered import OFFSET_CHUNK_BITS, offset_chunk, previous_value
@@ -23,7 +23,7 @@ from ..session import fresh_dir
 from ..sources.logs import PURCHASE_LOG, USER_LOG, read_table_log
 from ..sources.sinks import divided, stored, write_log
 from .preferences import compact
-from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
+from .records import DEFAULT_CUT, cut_timestamp, kept, records, timed_records
 
 
 def parse_profile(df: DataFrame, value: str = "value") -> DataFrame:
@@ -219,3 +219,19 @@ def profile_snapshot_diff(spark: SparkSession, tables_dir: str, cut: str = DEFAU
     partitions = read_table_log(spark, tables_dir, USER_LOG).agg(F.max("partition") + 1).scalar()
     log = write_log(changed, out or fresh_dir(spark, "profile_changes"), USER_LOG, ["log_time", "partition", "offset"], partitions)
     return log.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+
+
+def buyer_retention_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the users who first bought in a week (``cohort``), how many bought in that and each later week.
+
+    A buyer is reduced to the set of their weeks before any shuffle, so busy
+    buyers cost no more than others.
+    """
+    bought = timed_records(spark, tables_dir, PURCHASE_LOG, ["key", "value"], keep=False).where("key is not null and value is not null")
+    buyers = bought.groupBy("key").agg(F.collect_set(utc_week(F.col("log_time"))).alias("weeks"))
+    seen = buyers.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+    active = kept(seen.groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active")))
+    cohorts = active.where("cohort = week").select("cohort", F.col("active").alias("buyers"))
+    weeks = F.sequence("cohort", active.agg(F.max("week")).scalar(), F.expr("interval 7 days"))
+    every = cohorts.select("cohort", F.explode(weeks).alias("week"), "buyers")
+    return every.join(active, ["cohort", "week"], "left").fillna(0, ["active"])

@@ -19,7 +19,7 @@ from ..operators.ordered import TIME_CHUNK_MS, Agg, running, time_chunk
 from ..session import fresh_dir
 from ..sources.logs import LINE_LOG
 from ..sources.sinks import count_records, publish, with_records
-from .records import DEFAULT_CUT, cut_timestamp, records, timed_records
+from .records import DEFAULT_CUT, cut_timestamp, kept, records, timed_records
 
 
 def count_tokens(tokens: DataFrame) -> DataFrame:
@@ -85,6 +85,29 @@ def word_count_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toks.groupBy("day", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("count"))
 
 
+def trending_words_daily(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """Each day's ``n`` words whose share of the text rose most significantly over all earlier days.
+
+    The score is the log-likelihood ratio of the word's two counts, ``count``
+    on the day and ``before`` it, under equal shares.  Everything after the
+    daily counts works on one row per word and day.
+    """
+    daily = kept(word_count_by_day(spark, tables_dir))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = daily.groupBy("day").agg(F.sum("count").alias("tokens"))  # one row per day, so one task orders them all
+    days = days.withColumn("tokens_before", F.sum("tokens").over(earlier)).where("tokens_before > 0")
+    of_word = Window.partitionBy("word").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    both = daily.withColumn("before", F.coalesce(F.sum("count").over(of_word), F.lit(0))).join(days, "day")
+    # Shares are compared as whole products: words whose share did not change are out for certain.
+    rose = both.where("cast(count as decimal(18,0)) * tokens_before > cast(before as decimal(18,0)) * tokens")
+    a, b, day_tokens, old_tokens = (F.col(c).cast("double") for c in ("count", "before", "tokens", "tokens_before"))
+    expected, expected_before = (t * (a + b) / (day_tokens + old_tokens) for t in (day_tokens, old_tokens))
+    score = 2 * (a * F.ln(a / expected) + F.when(b > 0, b * F.ln(b / expected_before)).otherwise(0.0))
+    best = Window.partitionBy("day").orderBy(F.col("score").desc(), "word")
+    ranked = rose.withColumn("score", score).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n)
+    return ranked.select("day", "rank", "word", "count", "before", "score")
+
+
 def approx_distinct_words(spark: SparkSession, tables_dir: str, lg_nom_entries: int = 16) -> DataFrame:
     """Estimated number of distinct tokens.
 

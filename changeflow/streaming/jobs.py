@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 from ..functions.text import explode_tokens
 from ..functions.time import floor_millis
 from ..operators.changelog import regroup_deltas, with_previous_value
-from ..operators.ordered import Agg
+from ..operators.ordered import Agg, running, time_chunk
 from ..plans import enrichment
 from ..plans.balances import last_time, parse_transactions, with_transaction
 from ..plans.words import count_tokens
@@ -242,12 +242,20 @@ COLOUR_TOTALS = SlicedJob(
 )
 
 
+def _profile_versions(records: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The user records of the changed slices, after the profiles that were current at their start."""
+    users = records.where((F.col("topic") == USER_LOG) & F.col("key").isNotNull()).select("key", *ORDER, "value")
+    return users.unionByName(profiles.select("key", before_all().alias("log_time"), F.lit(-1).alias("partition"), F.lit(-1).alias("offset"), "value"))
+
+
+def _purchases(records: DataFrame) -> DataFrame:
+    return records.where((F.col("topic") == PURCHASE_LOG) & F.col("key").isNotNull() & F.col("value").isNotNull())
+
+
 def _enriched(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
     """One row for the left join and, if a live profile was found, one for the inner join."""
-    users = records.where((F.col("topic") == USER_LOG) & F.col("key").isNotNull()).select("key", *ORDER, "value")
-    before = starts["profiles"].select("key", before_all().alias("log_time"), F.lit(-1).alias("partition"), F.lit(-1).alias("offset"), "value")
-    bought = records.where((F.col("topic") == PURCHASE_LOG) & F.col("key").isNotNull() & F.col("value").isNotNull())
-    rows = enrichment.enrich(enrichment.versions_asof(bought, users.unionByName(before), ("slice",)), ("slice",))
+    versions = _profile_versions(records, starts["profiles"])
+    rows = enrichment.enrich(enrichment.versions_asof(_purchases(records), versions, ("slice",)), ("slice",))
     joins = F.when(F.col("matched"), F.array(F.lit("left"), F.lit("inner"))).otherwise(F.array(F.lit("left")))
     return rows.select(F.explode(joins).alias("join"), *enrichment.OUTPUT, "slice")
 
@@ -261,6 +269,48 @@ ENRICHED_PURCHASES = SlicedJob(
 )
 
 
+def _awaited(records: DataFrame, starts: dict[str, DataFrame]) -> DataFrame:
+    """A row for each purchase that begins to wait for a profile, in that slice, and one for each that stops, in that slice.
+
+    A purchase that is released within its own slice has the second row only.
+    """
+    versions = _profile_versions(records, starts["profiles"])
+    came = enrichment.versions_asof(_purchases(records), versions, ("slice",)).where("not matched")
+    facts = ["key", *ORDER, "value"]
+    waiting = came.select(*facts, F.col("slice").alias("since")).unionByName(starts["waiting"].select(*facts), allowMissingColumns=True)
+    # The next profile of the same user, whichever purchases lie between: the last one seen when going backwards.
+    live = records.where((F.col("topic") == USER_LOG) & F.col("key").isNotNull() & F.col("value").isNotNull())
+    profile = F.struct("log_time", F.col("value").alias("user_value"), "slice").alias("profile")
+    both = waiting.withColumn("side", F.lit(1)).unionByName(live.select("key", *ORDER, profile, F.lit(0).alias("side")), allowMissingColumns=True)
+    both = both.withColumn("chunk", time_chunk("log_time"))
+    met = running(both, ["key"], ["log_time", "side", "partition", "offset"], "chunk", [Agg("next", "last", "profile")], reverse=True).where("side = 1")
+
+    here = ["partition", "offset", "key", "log_time"]
+    released = met.where("next is not null").select(*here, "value", "next.user_value", F.col("next.log_time").alias("released"), F.lit(True).alias("matched"), "next.slice")
+    done = enrichment.enrich(released, ("log_time", "released", "slice")).drop("matched")
+    done = done.withColumn("record", F.when(F.col("ok"), F.to_json(F.struct("title", "firstName", "lastName"))))
+    begun = met.where("since is not null and (next is null or next.slice > since)").select(*here, "value", F.col("since").alias("slice"))
+    return done.unionByName(begun, allowMissingColumns=True)
+
+
+AWAITED_PROFILES = SlicedJob(
+    records=_decoded,
+    kept="key string, value string",
+    output=_awaited,
+    schema="partition int, offset long, key string, log_time timestamp, value string, released timestamp, "
+    "title string, firstName string, lastName string, ok boolean, record string",
+    states={
+        "profiles": ENRICHED_PURCHASES.states["profiles"],
+        # Release rows have no value, which ends the wait.
+        "waiting": State(
+            ["partition", "offset"], "value",
+            lambda _, out: out.select("partition", "offset", "key", "log_time", "value", "slice"),
+            "partition int, offset long, key string, log_time timestamp, value string",
+        ),
+    },
+)
+
+
 def follow(
     spark: SparkSession, tables_dir: str, job: SlicedJob, logs: list[str], root: str, *,
     max_files_per_trigger: int | None = None, source: Source | None = None, every: str | None = None, width_ms: int = slices.DAY_MS,
@@ -323,3 +373,19 @@ def enriched_purchases_stream(spark: SparkSession, tables_dir: str, *, root: str
     """
     store = follow(spark, tables_dir, ENRICHED_PURCHASES, [USER_LOG, PURCHASE_LOG], root or fresh_dir(spark, "enrich_stream"), **options)
     return slices.result(ENRICHED_PURCHASES, store).drop("slice")
+
+
+def awaited_enrichment_stream(spark: SparkSession, tables_dir: str, *, root: str | None = None, **options) -> DataFrame:
+    """Purchases that came before their user's profile, enriched with it as soon as it arrives.
+
+    Purchases wait in the stored state, whatever the time, until a profile
+    releases them; each is then written once, with its JSON ``record`` for
+    publishing.  The result also lists those that still wait, without names.
+    """
+    store = follow(spark, tables_dir, AWAITED_PROFILES, [USER_LOG, PURCHASE_LOG], root or fresh_dir(spark, "awaited"), **options)
+    columns = ["partition", "offset", "key", "released", "title", "firstName", "lastName", "ok"]
+    done = slices.result(AWAITED_PROFILES, store).where("released is not null").select(*columns)
+    waiting = slices.current(AWAITED_PROFILES, store, "waiting").select(
+        "partition", "offset", "key", "value", F.lit(None).cast("string").alias("user_value"), F.lit(False).alias("matched"), F.lit(None).cast("timestamp").alias("released")
+    )
+    return done.unionByName(enrichment.enrich(waiting, ("released",)).select(*columns))

@@ -26,6 +26,8 @@ def norm(value):
         return bytes(value)
     if isinstance(value, decimal.Decimal):
         return int(value) if value == value.to_integral_value() else float(value)
+    if isinstance(value, float):
+        return float(f"{value:.12g}")  # logarithms differ in their last digits
     if isinstance(value, (list, tuple)):
         return tuple(norm(v) for v in value)
     return value

@@ -78,6 +78,10 @@ JOBS = {
     "account_statements": balances.account_statements,
     "deleted_user_erasure": erasure.deleted_user_erasure,
     "enrichment_revisions": enrichment.enrichment_revisions,
+    "awaited_enrichment_stream": streams.awaited_enrichment_stream,
+    "buyer_retention_weekly": profiles.buyer_retention_weekly,
+    "daily_total_restatements": balances.daily_total_restatements,
+    "trending_words_daily": words.trending_words_daily,
 }
 
 

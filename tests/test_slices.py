@@ -7,23 +7,31 @@ import random
 
 import pytest
 
-from changeflow.plans import balances, preferences, words
+from changeflow.plans import balances, oracles, preferences, words
 from changeflow.sources.logs import read_table_log
 from changeflow.streaming import jobs, slices
 from changeflow.streaming.commits import Commits
 
+from .helpers import duck, rows
 from .logs import record, write_log
 
 WIDTH = 10_000  # slices of ten seconds
 
 
-def apply(spark, job, store, folder, rows, number):
+def apply(spark, job, store, folder, batch, number):
     """Apply some records as one batch."""
     name = f"batch{number}"
-    write_log(folder, name, rows)
+    write_log(folder, name, batch)
     return slices.update(job, store, read_table_log(spark, folder, name), WIDTH)
 
 
+def duck_rows(folder, name):
+    """The reference SQL's rows over the logs in ``folder``; logs it lacks are empty."""
+    for log in ("txn_log", "line_log", "pref_log"):
+        write_log(folder, log, [])
+    return rows(duck(folder).execute(oracles.ORACLE_SQL[name]).fetchall())
+
+
 def colours(n, seed):
     rng, rows = random.Random(seed), []
     for i in range(n):
@@ -118,3 +126,29 @@ def test_superseded_folders_are_those_that_no_commit_needs(spark, scratch):
     store.commit(1, {"output": first | second})
     assert store.superseded() == [os.path.join(scratch, "store", "output", f"run={first['2']}", "slot=2")]
     assert sorted(map(tuple, store.read("output", "slice long, value string", first | second).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_purchases_wait_for_profiles_over_batches_in_any_order(spark, scratch):
+    rng = random.Random(5)
+    users, bought = [], []
+    for i in range(60):
+        key = rng.choice(["u1", "u1", "u2", "u3", "u4"])
+        # Made-up profiles and purchases; some profiles are deletes, one is malformed.
+        profile = rng.choice([None, None, f'{{"firstName": "n{i}"}}', "{"])
+        if rng.random() < 0.3:
+            users.append({**record(i, key, profile, seconds=i), "topic": "user_log"})
+        else:
+            bought.append({**record(i, key, f'{{"title": "t{i}"}}', seconds=i + rng.choice([0, -2])), "topic": "purchase_log"})
+    write_log(scratch, "user_log", users)
+    write_log(scratch, "purchase_log", bought)
+    mixed = users + bought
+    rng.shuffle(mixed)
+    store = Commits(spark, os.path.join(scratch, "store"))
+    for number, at in enumerate(range(0, len(mixed), 20)):
+        apply(spark, jobs.AWAITED_PROFILES, store, scratch, mixed[at : at + 20], number)
+    expected = duck_rows(scratch, "awaited_enrichment_stream")
+    done = slices.result(jobs.AWAITED_PROFILES, store).where("released is not null")
+    found = rows(done.select("partition", "offset", "key", "released", "title", "firstName", "lastName", "ok").collect())
+    assert found and found == [r for r in expected if r[3] is not None]
+    waiting = slices.current(jobs.AWAITED_PROFILES, store, "waiting")
+    assert rows(waiting.select("partition", "offset", "key").collect()) == [r[:3] for r in expected if r[3] is None]
