@@ -32,6 +32,9 @@ PIECE = 64
 #: Longer labelled texts, in characters, are not used for fitting.  They are scored like all others.
 SAMPLE_TEXT = 200_000
 
+#: Characters of text of each label, about, that fitting reads at most.
+SAMPLE_TOTAL = 32_000_000
+
 #: The fast strategy with a target length keeps unmatched bytes uncoded.
 PARAMETERS = zstandard.ZstdCompressionParameters(
     window_log=17, hash_log=15, chain_log=15, search_log=1, min_match=GRAM, target_length=1, strategy=zstandard.STRATEGY_FAST, write_content_size=False, write_dict_id=False
@@ -179,7 +182,7 @@ def prepared(text: str | None, lower: bool = False) -> bytes:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> dict[int, list[str]]:
-    """Texts of up to ``limit`` labelled documents of each label, 0 and 1.
+    """Texts of up to ``limit`` labelled documents of each label, 0 and 1, and of SAMPLE_TOTAL characters.
 
     The documents are chosen by a hash of their id, so the same tables give
     the same sample.  Only this bounded sample reaches the driver.
@@ -189,8 +192,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, limit: int)
     ids = F.broadcast(chosen[0].unionByName(chosen[1]))  # 2 * limit rows
     rows = docs.select("doc_id", F.col("text").alias("_text")).where(F.length("_text").between(1, SAMPLE_TEXT)).join(ids, "doc_id").select("_label", "_text").distinct()
     texts: dict[int, list[str]] = {0: [], 1: []}
+    room = dict.fromkeys(texts, SAMPLE_TOTAL)
     for row in rows.orderBy(F.xxhash64("_text")).limit(4 * limit).toLocalIterator():
-        texts[row["_label"]].append(row["_text"])
+        if room[row["_label"]] > 0:
+            texts[row["_label"]].append(row["_text"])
+            room[row["_label"]] -= len(row["_text"])
     return texts
 
 

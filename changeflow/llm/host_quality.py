@@ -34,6 +34,9 @@ HOST_LIMIT = 0.5
 #: The prior never weighs more than this many documents: hosts that all look alike would make it endless.
 PRIOR_DOCUMENTS = 1000.0
 
+#: It always outweighs a single document, however much hosts differ.
+LEAST_PRIOR_DOCUMENTS = 2.0
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
 
 
@@ -90,19 +93,38 @@ def measure(docs: DataFrame, text_col: str = "text", keep: tuple[str, ...] = ("d
     return rows.mapInArrow(run, schema)
 
 
+def prior_weight(hosts: int, docs: int, docs_squared: float, mean: float, failed_squared: float) -> float:
+    """Documents that the beta prior over hosts' failure rates weighs.
+
+    ``docs_squared`` sums the squared documents of each host, and
+    ``failed_squared`` its squared failures divided by its documents.
+    """
+    by_chance = mean * (1 - mean)
+    room = docs - docs_squared / docs - (hosts - 1) if docs else 0.0
+    if by_chance <= 0 or room <= 0:
+        return PRIOR_DOCUMENTS
+    spread = (failed_squared - docs * mean**2) / by_chance
+    alike = (spread - (hosts - 1)) / room  # correlation of two documents of one host
+    return min(max(1 / alike - 1, LEAST_PRIOR_DOCUMENTS), PRIOR_DOCUMENTS) if alike > 0 else PRIOR_DOCUMENTS
+
+
 def host_verdicts(measured: DataFrame, host_col: str) -> DataFrame:
     """One row per host: documents, shrunk failure rate of each rule, and ``host_kept``.
 
-    The prior's mean and weight come from the mean and variance of the hosts'
-    own failure rates (method of moments).
+    The prior's mean is the share of all documents that fail.  Its weight
+    follows from how much more the hosts' own rates differ than chance alone
+    makes them differ (method of moments), so that a host with one failing
+    document is not condemned where few documents fail.
     """
     failures = [F.sum(F.expr(f"cast({rule} as int)")).alias(f"_{name}") for name, rule in RULES.items()]
     hosts = measured.where(F.col(host_col).isNotNull()).groupBy(host_col).agg(F.count("*").alias("host_docs"), *failures)
-    prior = hosts.agg(*[f(F.col(f"_{n}") / F.col("host_docs")).alias(f"{k}_{n}") for n in RULES for k, f in (("mean", F.avg), ("var", F.var_samp))]).first()
+    docs = F.col("host_docs").cast("double")
+    sums = [F.sum(F.col(f"_{n}")).alias(f"sum_{n}") for n in RULES] + [F.sum(F.col(f"_{n}") ** 2 / docs).alias(f"squares_{n}") for n in RULES]
+    total = hosts.agg(F.count("*").alias("hosts"), F.sum("host_docs").alias("docs"), F.sum(docs**2).alias("squares"), *sums).first()
     rates: list[Column] = []
     for name in RULES:
-        mean, var = prior[f"mean_{name}"] or 0.0, prior[f"var_{name}"] or 0.0
-        weight = min(max(mean * (1 - mean) / var - 1, 1.0), PRIOR_DOCUMENTS) if var > 0 else PRIOR_DOCUMENTS
+        mean = (total[f"sum_{name}"] or 0) / (total["docs"] or 1)
+        weight = prior_weight(total["hosts"], total["docs"] or 0, total["squares"] or 0.0, mean, total[f"squares_{name}"] or 0.0)
         rates.append(((F.col(f"_{name}") + weight * mean) / (F.col("host_docs") + weight)).alias(f"host_{name}"))
     worst = F.greatest(*[F.col(f"host_{n}") for n in RULES])
     return hosts.select(host_col, "host_docs", *rates).withColumn("host_kept", worst <= HOST_LIMIT)

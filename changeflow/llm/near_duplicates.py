@@ -197,39 +197,60 @@ def _similar_sketches(threshold: float) -> Callable[[Iterator[pa.RecordBatch]],
     return run
 
 
+def confirmed_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of all links between sorted, non-empty sets of hashes.
+
+    Members are numbered, and one set is compared with all that are still
+    unconnected in a single pass over their numbers.
+    """
+    if len(sets) < 2:
+        return []
+    sizes = np.array([len(s) for s in sets])
+    members = np.concatenate(sets)
+    order = np.argsort(members)
+    members = members[order]
+    number = np.concatenate([[0], np.cumsum(members[1:] != members[:-1], dtype=np.int32)]).astype(np.int32)
+    numbers = np.empty(len(order), np.int32)
+    numbers[order] = number
+    inside = np.zeros(number[-1] + 1, bool)
+    del members, order, number
+
+    at = np.concatenate([[0], np.cumsum(sizes)])
+    rest, open_ = np.arange(len(sets)), numbers  # the unconnected sets, and their members' numbers side by side
+    links: list[tuple[int, int]] = []
+    while len(rest) > 1:
+        # Depth-first from the first set: whoever is linked to it joins and is searched in turn.
+        queue, open_, rest = [int(rest[0])], open_[sizes[rest[0]] :], rest[1:]
+        while queue and len(rest):
+            i = queue.pop()
+            own = numbers[at[i] : at[i + 1]]
+            inside[own] = True
+            starts = np.cumsum(sizes[rest]) - sizes[rest]
+            shared = np.add.reduceat(inside[open_], starts, dtype=np.int64)
+            inside[own] = False
+            near = 100 * shared >= percent * (sizes[i] + sizes[rest] - shared)
+            if near.any():
+                found = rest[near].tolist()
+                links += [(i, k) for k in found]
+                queue += found
+                open_ = open_[np.repeat(~near, sizes[rest])]
+                rest = rest[~near]
+    return links
+
+
 def _equal_sets(width: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links confirmed on full sets inside each group of texts, as a forest."""
 
-    def linked(x: np.ndarray, y: np.ndarray) -> bool:
-        small, large = sorted((len(x), len(y)))
-        if 100 * small < percent * large:
-            return False
-        both = np.concatenate([x, y])
-        both.sort(kind="stable")
-        shared = int(np.count_nonzero(both[1:] == both[:-1]))
-        return 100 * shared >= percent * (len(x) + len(y) - shared)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches):
             starts, ends = _bounds(np.asarray(table["pair"]))
             left, right = [], []
             for a, b in zip(starts, ends, strict=True):
-                sets = _sets(table["text"].slice(a, b - a).combine_chunks(), width)
-                keys = [set_key(s) for s in sets]
-                rest = list({k: i for i, k in enumerate(keys)}.values())
-                while len(rest) > 1:
-                    queue, rest = [rest[0]], rest[1:]
-                    while queue and rest:
-                        i = queue.pop()
-                        far = []
-                        for j in rest:
-                            if linked(sets[i], sets[j]):
-                                queue.append(j)
-                                left.append(keys[i])
-                                right.append(keys[j])
-                            else:
-                                far.append(j)
-                        rest = far
+                sets = {set_key(s): s for s in _sets(table["text"].slice(a, b - a).combine_chunks(), width) if len(s)}
+                keys = list(sets)
+                for i, k in confirmed_links(list(sets.values()), percent):
+                    left.append(keys[i])
+                    right.append(keys[k])
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.binary()), pa.array(right, pa.binary())], ["a", "b"])
 
     return run

@@ -19,7 +19,9 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rule measures of every document, with its own verdict and that of its source."""
-    return host_quality.judge(read_table(spark, tables_dir, "documents"))
+    judged = host_quality.judge(read_table(spark, tables_dir, "documents"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def _fold(parts: int) -> Column:
@@ -52,9 +54,9 @@ def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = [count(kind) for kind in secret_scan.KINDS]
+    counts = [count(kind) for kind in secret_scan.KINDS if kind != "guess"]
     known = joined(F.filter("spans", lambda s: s["kind"] != "guess"))
-    return found.select("doc_id", *counts, F.sha2(known.cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(known.cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"), count("guess"))
 
 
 def token_file_contents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ line ends that close a record are the sink's line separator.
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import io
@@ -69,12 +70,12 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block
 
 
-def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
-    """The WARC records of one page, each without the two line ends that close it."""
+def page_records(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str, segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
+    """The WARC records of one page, dated ``date``, each without the two line ends that close it."""
     own = f"<urn:uuid:{uuid.uuid4()}>"
-    fields = {"WARC-Record-ID": own, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http; msgtype=response", "Page-ID": page_id}
+    fields = {"WARC-Record-ID": own, "WARC-Date": date, "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": "application/http; msgtype=response", "Page-ID": page_id}
     if refers_to is not None:
-        return [_record({"WARC-Type": "revisit", **fields, "WARC-Profile": PROFILE, "Refers-To-Page-ID": refers_to}, HTTP_HEAD)]
+        return [_record({"WARC-Type": "revisit", **fields, "WARC-Profile": PROFILE, "WARC-Refers-To-Date": date, "Refers-To-Page-ID": refers_to}, HTTP_HEAD)]
     block = HTTP_HEAD + chunked(payload)
     if len(block) <= segment_bytes:
         return [_record({"WARC-Type": "response", **fields}, block)]
@@ -82,7 +83,7 @@ def page_records(page_id: int | None, url: str | None, payload: bytes, digest: s
     out = [_record({"WARC-Type": "response", **fields, "WARC-Segment-Number": 1}, parts[0])]
     for k, part in enumerate(parts[1:], 2):
         total = len(block) if k == len(parts) else None
-        out.append(_record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Segment-Origin-ID": own, "WARC-Segment-Number": k, "WARC-Segment-Total-Length": total}, part))
+        out.append(_record({"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date, "WARC-Segment-Origin-ID": own, "WARC-Segment-Number": k, "WARC-Segment-Total-Length": total}, part))
     return out
 
 
@@ -101,11 +102,13 @@ def write_archives(pages: DataFrame, path: str, *, segment_bytes: int = SEGMENT_
     shared = rows.where(F.length("payload") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.count("*").alias("n")).where("n > 1 and first_id is not null").drop("n")
     marked = lookup(rows, shared, ["digest"]).withColumn("refers_to", F.when(~F.col("first_id").eqNullSafe(F.col("page_id")), F.col("first_id")))
 
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 page = [batch.column(c)[row].as_py() for c in ("page_id", "url", "payload", "digest", "refers_to")]
-                made = page_records(*page, segment_bytes=segment_bytes)
+                made = page_records(*page, date, segment_bytes)
                 yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary()).view(pa.string())], ["value"])
 
     lines = marked.mapInArrow(records, "value string").write.option("maxRecordsPerFile", RECORDS_PER_FILE)
