@@ -10,16 +10,16 @@ Low-Budget Password Strength Estimation" (USENIX Security 2016).
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Container, Iterable, Iterator, Mapping
 from math import log2
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .common_words import COMMON_WORDS
-from .tables import ship_package, stored
+from .tables import free_name, lookup, ship_package, stored
 
 KINDS = ("assign", "access", "hex", "guess")
 
@@ -36,30 +36,18 @@ CONTEXT_WORDS = ("pass", "pwd", "pin", "secret", "token", "key", "credential", "
 #: Guesses, as a power of two, from which a value counts as a secret: out of reach of online guessing.
 SECRET_BITS = 30.0
 
-#: About so many words counted in documents are known, the most frequent ones.  Rarer words, and those of one text only, count as unknown.
-COUNTED_WORDS = 50_000
-
-#: Letters of a counted word, at most.
-LONGEST_WORD = 32
-
 #: A whole word in Java's syntax, with hyphens and apostrophes inside.  Letter runs in keys and codes are none.
 WHOLE_WORD = r"(?<![\p{L}\p{N}_+/=-])\p{L}++(?:[-'\u2019]\p{L}++)*+(?![\p{N}_+/=])"
 
 #: Marks that join words or end a sentence.
 JOINTS = frozenset("-'\u2019/.,;:!?)")
 
+#: How early an attacker tries each built-in word.
+COMMON_RANKS = {w: i for i, w in enumerate(COMMON_WORDS, 1) if len(w) > 2}
+COMMON_LENGTHS = frozenset(map(len, COMMON_RANKS))
 
-class WordRanks:
-    """How early an attacker tries each word: the place in the better of the built-in list and ``counted``, commonest first."""
-
-    def __init__(self, counted: Iterable[str] = ()):
-        self.ranks = {w: i for i, w in enumerate(COMMON_WORDS, 1)}
-        for i, word in enumerate(counted, 1):
-            self.ranks[word] = min(i, self.ranks.get(word, i))
-        self.longest = max(map(len, self.ranks))
-
-
-BUILT_IN = WordRanks()
+#: Letters in a row, with hyphens and apostrophes inside: where a value can hold words.
+LETTERS = re.compile(r"[^\W\d_]+(?:[-'\u2019][^\W\d_]+)*")
 
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 NEXT_KEYS = {a + b for row in KEY_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
@@ -80,11 +68,13 @@ def _alphabet(c: str) -> int:
     return 10 if c.isdigit() else 26 if c.isascii() and c.isalpha() else 33 if c.isascii() else 100
 
 
-def guess_bits(value: str, words: WordRanks = BUILT_IN) -> float:
+def guess_bits(value: str, rank_of: Callable[[str], int | None] = COMMON_RANKS.get, lengths: Iterable[int] = COMMON_LENGTHS) -> float:
     """log2 of the guesses needed for the cheapest way to build ``value`` from known patterns.
 
-    Every piece costs one bit besides its own, for the choice of its pattern.
-    The work is in proportion to the length of the value.
+    ``rank_of`` gives a word's place in the attacker's list, commonest first,
+    or None; ``lengths`` are those of the words in it.  Every piece costs one
+    bit besides its own, for the choice of its pattern.  The work is in
+    proportion to the length of the value.
     """
     n, low = len(value), value.lower()
     best = [0.0] + [float("inf")] * n
@@ -99,8 +89,9 @@ def guess_bits(value: str, words: WordRanks = BUILT_IN) -> float:
             best[i] = min(best[i], best[i - repeat] + 1 + log2(_alphabet(c)) + log2(repeat))
         if walk > 2:
             best[i] = min(best[i], best[i - walk] + 1 + log2(sum(map(len, KEY_ROWS))) + log2(walk))
-        for k in range(max(0, i - words.longest), i - 2):
-            rank = words.ranks.get(low[k:i])
+        for length in lengths:
+            k = i - length
+            rank = rank_of(low[k:i]) if k >= 0 else None
             if rank:
                 cost = best[k] + 1 + log2(rank + 1) + (value[k:i] != low[k:i])
                 best[i] = min(best[i], cost)
@@ -112,8 +103,32 @@ def guess_bits(value: str, words: WordRanks = BUILT_IN) -> float:
     return best[n]
 
 
-def find_secrets(text: str | None, words: WordRanks = BUILT_IN) -> list[Span]:
-    """All secrets of a text by position, then kind; none for a null text."""
+def guess_bits_with(value: str, counted: Mapping[str, int]) -> float:
+    """The guesses for ``value`` when the words of ``counted`` are known by their ranks, besides the built-in ones."""
+    ranks = {w: min(rank, COMMON_RANKS.get(w, rank)) for w, rank in counted.items()}
+    return guess_bits(value, lambda w: ranks.get(w) or COMMON_RANKS.get(w), COMMON_LENGTHS.union(map(len, ranks)))
+
+
+def costly_values(text: str | None) -> list[str]:
+    """The different values in credential contexts that the built-in words leave costly to guess."""
+    if not text or not any(w in text.lower() for w in CONTEXT_WORDS):
+        return []
+    return [v for v in dict.fromkeys(m[1] for m in CONTEXT.finditer(text)) if guess_bits(v) >= SECRET_BITS]
+
+
+def possible_words(value: str, lengths: frozenset[int]) -> list[str]:
+    """The parts of ``value`` that could be words of one of these lengths; none if no words could make it easy to guess."""
+    if guess_bits(value, lambda _: 1, COMMON_LENGTHS | lengths) >= SECRET_BITS:
+        return []
+    runs = LETTERS.findall(value.lower())
+    return list({run[k : k + n] for run in runs for n in lengths for k in range(len(run) - n + 1)})
+
+
+def find_secrets(text: str | None, plain: Container[str] = ()) -> list[Span]:
+    """All secrets of a text by position, then kind; none for a null text.
+
+    The values in ``plain`` are easy to guess, whatever the built-in words say.
+    """
     if not text:
         return []
     low, found = text.lower(), []
@@ -123,70 +138,102 @@ def find_secrets(text: str | None, words: WordRanks = BUILT_IN) -> list[Span]:
         found += [Span("access", m.start(), m.end(), m.start()) for m in ACCESS.finditer(text) if len(m[0]) >= 16]
     found += [Span("hex", m.start(), m.end(), m.start()) for m in HEX.finditer(text)]
     if any(w in low for w in CONTEXT_WORDS):
-        found += [Span("guess", m.start(1), m.end(1), m.start(1)) for m in CONTEXT.finditer(text) if guess_bits(m[1], words) >= SECRET_BITS]
+        found += [Span("guess", m.start(1), m.end(1), m.start(1)) for m in CONTEXT.finditer(text) if m[1] not in plain and guess_bits(m[1]) >= SECRET_BITS]
     return sorted(found, key=lambda s: (s.start, KINDS.index(s.kind)))
 
 
-def redact(text: str | None, mark: str = "[secret]", words: WordRanks = BUILT_IN) -> str | None:
+def redact(text: str | None, mark: str = "[secret]", plain: Container[str] = ()) -> str | None:
     """The text with the value of every secret replaced by ``mark``."""
     if text is None:
         return None
     out, at = [], 0
-    for _, _, end, start in sorted(find_secrets(text, words), key=lambda s: s.value_start):
+    for _, _, end, start in sorted(find_secrets(text, plain), key=lambda s: s.value_start):
         if start >= at:
             out += [text[at:start], mark]
         at = max(at, end)
     return "".join([*out, text[at:]])
 
 
-def frequent_words(docs: DataFrame, *, text_col: str = "text") -> WordRanks:
-    """The built-in words and about COUNTED_WORDS words that most documents hold.
+def word_counts(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
+    """Every word of three letters or more that different texts hold, with ``n``, the number of documents that hold it.
 
     Values in credential contexts are not counted, nor are words that only one
     text and its copies hold, or a leaked password would pass for a word.
     """
     prose = F.lower(F.regexp_replace(F.col(text_col), "(?i)" + CONTEXT.pattern, " "))
     held = F.array_distinct(F.regexp_extract_all(prose, F.lit(WHOLE_WORD), F.lit(0)))
-    each = docs.select(F.xxhash64(text_col).alias("text_hash"), F.explode(held).alias("word")).where(F.length("word").between(3, LONGEST_WORD))
+    each = docs.select(F.xxhash64(text_col).alias("text_hash"), F.explode(held).alias("word")).where(F.length("word") > 2)
     counts = each.groupBy("word").agg(F.count("*").alias("n"), F.min("text_hash").alias("a"), F.max("text_hash").alias("b"))
-    counts = stored(counts.where("a != b").select("word", "n"), "word-counts")
-    # Only words above the limit reach the driver; of those at the limit, a share chosen by hash fills what room is left.
-    room, least, share = COUNTED_WORDS, 0, 0
-    for n, words in sorted(map(tuple, counts.groupBy("n").agg(F.count("*")).collect()), reverse=True):
-        if words > room:
-            least, share = n, 1024 * room // words
-            break
-        room -= words
-    at_limit = (F.col("n") == least) & (F.pmod(F.xxhash64("word"), F.lit(1024)) < share)
-    top = counts.where((F.col("n") > least) | at_limit).collect()
-    return WordRanks(r["word"] for r in sorted(top, key=lambda r: (-r["n"], r["word"])))
-
-
-def secret_spans(text: Column, words: WordRanks = BUILT_IN) -> Column:
-    """An array of the secrets in each text: kind, start, end, value_start; empty for null and empty texts."""
+    return counts.where("a != b").select("word", "n")
 
-    @F.pandas_udf("array<struct<kind:string,start:int,end:int,value_start:int>>")
-    def spans(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+
+def plain_values(values: DataFrame, counts: DataFrame) -> DataFrame:
+    """Those of the different ``value``s that are easy to guess for an attacker who knows the words of ``counts``.
+
+    A word's rank is one more than the number of words that more documents
+    hold, so rarer words change nothing.  Only words that occur inside a value
+    are joined to it, and no word list leaves the executors.
+    """
+    # Different lengths, and below different counts, are at most about the square root of all letters and words.
+    lengths = frozenset(r[0] for r in counts.select(F.length("word")).distinct().collect())
+
+    @F.pandas_udf("array<string>")
+    def parts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([possible_words(v, lengths) for v in batch], dtype=object)
+
+    @F.pandas_udf("boolean")
+    def is_plain(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series([guess_bits_with(v, dict(zip(words, ranks, strict=True))) < SECRET_BITS for v, words, ranks in zip(*batch, strict=True)], dtype=bool)
+
+    more_frequent = F.sum("words").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.groupBy("n").agg(F.count("*").alias("words")).select("n", (F.coalesce(more_frequent, F.lit(0)) + 1).alias("rank"))
+    held = lookup(values.select("value", F.explode(parts("value")).alias("word")), counts, ["word"], "inner")
+    known = lookup(held, ranks, ["n"], "inner").groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("known"))
+    return known.where(is_plain("value", "known.word", "known.rank")).select("value")
+
+
+def with_plain_values(docs: DataFrame, text_col: str, plain_col: str) -> DataFrame:
+    """Add the values in each text that only look costly to guess: they are made of words that the documents use."""
+
+    @F.pandas_udf("array<string>")
+    def costly(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([[s._asdict() for s in find_secrets(t, words)] for t in texts], dtype=object)
+            yield pd.Series([costly_values(t) for t in texts], dtype=object)
 
-    return spans(text)
+    text_hash = free_name(docs, "text_hash")
+    values = stored(docs.select(F.xxhash64(text_col).alias(text_hash), F.explode(costly(F.col(text_col))).alias("value")).distinct(), "credential-values")
+    plain = plain_values(values.select("value").distinct(), stored(word_counts(docs, text_col=text_col), "word-counts"))
+    of_text = lookup(values, plain.withColumn("is_plain", F.lit(True)), ["value"], "inner").groupBy(text_hash).agg(F.collect_set("value").alias(plain_col))
+    return lookup(docs.withColumn(text_hash, F.xxhash64(text_col)), stored(of_text, "plain-values"), [text_hash]).drop(text_hash)
 
 
 def scan(docs: DataFrame, *, text_col: str = "text", spans_col: str = "spans") -> DataFrame:
-    """Add every document's secrets; all other columns and rows stay, a column called ``spans_col`` is replaced."""
+    """Add every document's secrets: an array of kind, start, end and value_start, empty for null and empty texts.
+
+    All other columns and rows stay, repeated rows too; a column called
+    ``spans_col`` is replaced.  An empty table gives an empty one.
+    """
     ship_package(docs.sparkSession)
-    return docs.withColumn(spans_col, secret_spans(F.col(text_col), frequent_words(docs, text_col=text_col)))
+
+    @F.pandas_udf("array<struct<kind:string,start:int,end:int,value_start:int>>")
+    def spans(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, plain in batches:
+            yield pd.Series([[s._asdict() for s in find_secrets(t, () if p is None else set(p))] for t, p in zip(texts, plain, strict=True)], dtype=object)
+
+    plain_col = free_name(docs, "plain")
+    return with_plain_values(docs, text_col, plain_col).withColumn(spans_col, spans(text_col, plain_col)).drop(plain_col)
 
 
 def redacted(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
-    """The documents with the values of secrets replaced; null texts stay null, and every row stays."""
+    """The documents with the values of secrets replaced; null texts stay null, and every row stays, repeated ones too."""
     ship_package(docs.sparkSession)
-    words = frequent_words(docs, text_col=text_col)
 
     @F.pandas_udf("string")
-    def clean(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([redact(t, words=words) for t in texts], dtype=object)
+    def clean(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for texts, plain in batches:
+            yield pd.Series([redact(t, plain=() if p is None else set(p)) for t, p in zip(texts, plain, strict=True)], dtype=object)
 
-    return docs.withColumn(text_col, clean(F.col(text_col)))
+    plain_col = free_name(docs, "plain")
+    return with_plain_values(docs, text_col, plain_col).withColumn(text_col, clean(text_col, plain_col)).drop(plain_col)

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.llm import mixing, near_duplicates, pieces, secret_scan, toxicity
-from changeflow.llm.tables import read_table, stored
+from changeflow.llm.tables import free_name, read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not toxic by a model learnt from ``labels``; those without text stay."""
     model = toxicity.fit_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model, score_col="_toxicity")
-    return scored.where((F.col("_toxicity") < toxicity.THRESHOLD) | (F.coalesce(F.length("text"), F.lit(0)) == 0)).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score_toxicity(docs, model, score_col=score)
+    return scored.where((F.col(score) < toxicity.THRESHOLD) | (F.coalesce(F.length("text"), F.lit(0)) == 0)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
