@@ -189,8 +189,9 @@ def plain_values(values: DataFrame, counts: DataFrame) -> DataFrame:
 
     more_frequent = F.sum("words").over(Window.orderBy(F.desc("n")).rowsBetween(Window.unboundedPreceding, -1))
     ranks = counts.groupBy("n").agg(F.count("*").alias("words")).select("n", (F.coalesce(more_frequent, F.lit(0)) + 1).alias("rank"))
-    held = lookup(values.select("value", F.explode(parts("value")).alias("word")), counts, ["word"], "inner")
-    known = lookup(held, ranks, ["n"], "inner").groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("known"))
+    held = stored(values.select("value", F.explode(parts("value")).alias("word")), "value-parts")
+    found = counts.join(held.select("word").distinct(), "word", "left_semi")  # only these are repeated by the next join
+    known = lookup(lookup(held, found, ["word"], "inner"), ranks, ["n"], "inner").groupBy("value").agg(F.collect_list(F.struct("word", "rank")).alias("known"))
     return known.where(is_plain("value", "known.word", "known.rank")).select("value")
 
 
